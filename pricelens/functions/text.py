@@ -29,6 +29,11 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+def drop_spaces(c: Column) -> Column:
+    """Delete every whitespace character (thousands separators, padding, line breaks)."""
+    return F.regexp_replace(c, _SPACE_RUN, "")
+
+
 def squeeze(c: Column) -> Column:
     """Make every whitespace run one space, then strip."""
     return strip(F.regexp_replace(c, _SPACE_RUN, " "))

@@ -114,6 +114,9 @@ REJECTS = T.StructType(
 )
 REJECT_COLUMNS = [f.name for f in REJECTS.fields]
 
+# The stored reject table adds the crawl's day as a partition column.
+STORED_REJECTS = T.StructType(REJECTS.fields + [T.StructField("period", T.DateType())])
+
 HISTORY = T.StructType(
     [
         T.StructField("name", T.StringType()),

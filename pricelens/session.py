@@ -64,3 +64,32 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/pricelens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run its code.
+
+    Only the HTML extraction runs Python on executors.  When the package is not
+    installed on the cluster, a zip of it is handed to ``addPyFile``, which
+    distributes it with the job; this is done once per Spark application.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="pricelens-pkg-"), "pricelens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
