@@ -60,6 +60,14 @@ PAIR_COLUMNS = [f.name for f in PAIR_LOG.fields]
 # that a replayed round can be told apart from a new right-hand snapshot.
 STORED_PAIR_COLUMNS = ["period", "price_timestamp", "price_timestamp_2"] + PAIR_COLUMNS[1:]
 
+# The pair-log archive adds the day as its partition column.
+ARCHIVED_PAIRS = T.StructType(PAIR_LOG.fields + [T.StructField("period", T.DateType())])
+
+# The stored log also carries the second snapshot's time.
+STORED_PAIRS = T.StructType(
+    [T.StructField("period", T.DateType()), T.StructField("price_timestamp", T.TimestampType()),
+     T.StructField("price_timestamp_2", T.TimestampType())] + PAIR_LOG.fields[1:])
+
 RAW_PAGES = T.StructType(
     [
         T.StructField("market", T.StringType()),
