@@ -39,7 +39,9 @@ def partition_path(root: str, **values) -> str:
 
 def write_quote_day(quotes_of_day: DataFrame, root: str, day: dt.date) -> None:
     """Replace day ``day`` of a quote archive with ``quotes_of_day`` (possibly empty)."""
+    # Static overwrite: the whole day folder is replaced, even by no rows at all.
     (quotes_of_day.drop("period").repartition("market").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static")
      .partitionBy("market").parquet(partition_path(root, period=day.isoformat())))
 
 
