@@ -111,6 +111,53 @@ def stock_changes(quotes: DataFrame) -> DataFrame:
                     F.col("next_stock").cast("int").alias("next_stock"), "change", "sold"))
 
 
+def snapshot_summaries(quotes: DataFrame, counted_markets=schemas.COUNTED_STOCK_MARKETS) -> DataFrame:
+    """One row per snapshot item with everything the daily metrics need from its rows.
+
+    Within a snapshot, rows are ordered by ``row_seq``; the falls in stock between
+    them are summed here (``_inner_sum`` over ``_inner_terms`` non-null terms),
+    and the stock at both ends is kept for the comparison with the neighbouring
+    snapshots.  Price sums and the count, mean and sum of squared deviations of
+    ln(price) let the day-level aggregate combine snapshots exactly (Chan et al.'s
+    pairwise variance update).
+    """
+    rows = with_stock(by_snapshot_item(quotes), counted_markets)
+    in_snap = Window.partitionBy(*SNAPSHOT_ITEM).orderBy("row_seq")
+    has_next = F.lead("row_seq").over(in_snap).isNotNull()
+    inner = F.when(has_next, clamp_at_zero(F.col("stock").cast("bigint")
+                                           - F.lead("stock").over(in_snap).cast("bigint")))
+    log_price = F.when(F.col("price") > 0, F.ln(F.col("price").cast("double")))
+    rows = rows.withColumn("_inner", inner).withColumn("_lp", log_price)
+    return rows.groupBy(*SNAPSHOT_ITEM).agg(
+        F.sum("price").alias("_sum_price"), F.count("price").alias("_n_price"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("_lp").alias("_n_lp"), F.avg("_lp").alias("_mean_lp"),
+        (F.var_pop("_lp") * F.count("_lp")).alias("_m2_lp"),
+        F.sum("_inner").alias("_inner_sum"), F.count("_inner").alias("_inner_terms"),
+        F.min_by("stock", "row_seq").alias("_first"), F.max_by("stock", "row_seq").alias("_last"))
+
+
+def with_crossing_terms(snaps: DataFrame, include_closing_stock: bool = True) -> DataFrame:
+    """Add ``_cross``: the fall from a snapshot's last stock to the next snapshot's first stock
+    that day (to 0 after the day's last snapshot when the closing stock counts as sold), and
+    ``_dev``: the snapshot's squared deviations of ln(price) around the day's mean."""
+    across = Window.partitionBy(*DAY_GROUP).orderBy("price_timestamp")
+    has_next = F.lead("price_timestamp").over(across).isNotNull()
+    to_next = clamp_at_zero(F.col("_last").cast("bigint") - F.lead("_first").over(across).cast("bigint"))
+    closing = clamp_at_zero(F.col("_last").cast("bigint")) if include_closing_stock else F.lit(None)
+    day = Window.partitionBy(*DAY_GROUP)
+    day_mean = F.sum(F.col("_n_lp") * F.col("_mean_lp")).over(day) / F.sum("_n_lp").over(day)
+    return (snaps.withColumn("_cross", F.when(has_next, to_next).otherwise(closing))
+            .withColumn("_dev", F.col("_m2_lp") + F.col("_n_lp") * F.pow(F.col("_mean_lp") - day_mean, 2)))
+
+
+def units_from_snapshots() -> Column:
+    """Sum of the non-null stock falls of a day's snapshots; null when there is none."""
+    terms = F.sum("_inner_terms") + F.count("_cross")
+    total = F.sum(F.coalesce(F.col("_inner_sum"), F.lit(0))) + F.sum(F.coalesce(F.col("_cross"), F.lit(0)))
+    return F.when(terms > 0, total).cast("bigint")
+
+
 def units_sold(quotes: DataFrame, include_closing_stock: bool = True) -> DataFrame:
     """Units sold per item, market and day: the sum of falls in stock between consecutive rows.
 
@@ -118,13 +165,10 @@ def units_sold(quotes: DataFrame, include_closing_stock: bool = True) -> DataFra
     as sold (10, 7, 9, 4 gives 12); without it only falls between rows count (gives 8).
     A null stock voids both adjacent terms; all-null gives null.
     """
-    rows = with_stock(by_snapshot_item(quotes))
-    rows = with_neighbours(rows, "stock", default_next=F.lit(0) if include_closing_stock else None)
-    term = clamp_at_zero(F.col("stock").cast("bigint") - F.col("next_stock").cast("bigint"))
-    order = F.struct("price_timestamp", "row_seq")
-    return (rows.groupBy(*DAY_GROUP)
-            .agg(F.sum(term).alias("units_sold"),
-                 F.max_by("stock", order).cast("int").alias("closing_stock")))
+    snaps = with_crossing_terms(snapshot_summaries(quotes), include_closing_stock)
+    return (snaps.groupBy(*DAY_GROUP)
+            .agg(units_from_snapshots().alias("units_sold"),
+                 F.max_by("_last", "price_timestamp").cast("int").alias("closing_stock")))
 
 
 def snapshot_listing_counts(quotes: DataFrame) -> DataFrame:
