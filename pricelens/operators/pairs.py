@@ -156,3 +156,22 @@ def pair_log_daily_summary(pair_log: DataFrame) -> DataFrame:
                  F.max("delta_price").alias("max_delta"),
                  F.avg("delta_price").cast("double").alias("avg_delta")))
 
+
+
+def round_best_prices(quotes: DataFrame) -> DataFrame:
+    """Per crawl round and item key: the cheapest and dearest positive price over the markets'
+    snapshots of that round, where they were offered, and how many markets quoted the key.
+
+    This is the round-by-round arbitrage picture behind the pair log, one row per key
+    instead of one per listing pair.  Ties go to the alphabetically first market.
+    """
+    snaps = round_snapshots(quotes).where(F.col("price") > 0)
+    return (snaps.groupBy("slot", "item_key")
+            .agg(F.min(F.struct("price", "market")).alias("_low"),
+                 F.min(F.struct((-F.col("price")).alias("neg"), "market", "price")).alias("_high"),
+                 F.count_distinct("market").alias("markets"))
+            .select(F.col("slot").alias("round_start"), "item_key",
+                    F.col("_low.market").alias("cheapest_market"), F.col("_low.price").alias("min_price"),
+                    F.col("_high.market").alias("dearest_market"), F.col("_high.price").alias("max_price"),
+                    (F.col("_high.price") - F.col("_low.price")).cast(schemas.DELTA).alias("spread"),
+                    "markets"))

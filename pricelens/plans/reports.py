@@ -169,3 +169,7 @@ def exchange_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fx_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.fx_rate_daily(rates.exchange_rates(tables.rate_pages(spark, tables_dir)))
+
+
+def round_best_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.round_best_prices(tables.quotes(spark, tables_dir))
