@@ -38,9 +38,13 @@ def by_snapshot_item(quotes: DataFrame) -> DataFrame:
     The clustering is reused by the within-snapshot windows and aggregates, so
     the quotes are shuffled once; copies fall in one partition and are dropped
     there (they agree in every column, so adding the day and key to the copy
-    key changes nothing).
+    key changes nothing).  The key columns are never null in the quote table;
+    stating it keeps every branch built on these rows identical, so the planner
+    reuses one shuffle for all of them.
     """
-    return (quotes.repartition(*SNAPSHOT_ITEM)
+    keyed = quotes.where(F.col("market").isNotNull() & F.col("period").isNotNull()
+                         & F.col("item_key").isNotNull() & F.col("price_timestamp").isNotNull())
+    return (keyed.repartition(*SNAPSHOT_ITEM)
             .dropDuplicates(SNAPSHOT_ITEM + ["row_seq"]))
 
 
