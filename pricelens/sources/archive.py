@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens import schemas
-from pricelens.sources.store import read_or_empty
+from pricelens.sources.store import for_partitioned_write, read_or_empty
 
 
 
@@ -40,14 +40,14 @@ def partition_path(root: str, **values) -> str:
 def write_quote_day(quotes_of_day: DataFrame, root: str, day: dt.date) -> None:
     """Replace day ``day`` of a quote archive with ``quotes_of_day`` (possibly empty)."""
     # Static overwrite: the whole day folder is replaced, even by no rows at all.
-    (quotes_of_day.drop("period").repartition("market").write.mode("overwrite")
+    (for_partitioned_write(quotes_of_day.drop("period"), "market").write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy("market").parquet(partition_path(root, period=day.isoformat())))
 
 
 def write_quote_range(quotes: DataFrame, root: str) -> None:
     """Replace the ``(period, market)`` partitions that ``quotes`` has rows for, in one write."""
-    (quotes.repartition("period", "market").write.mode("overwrite")
+    (for_partitioned_write(quotes, "period", "market").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("period", "market").parquet(root))
 
 

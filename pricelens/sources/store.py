@@ -67,6 +67,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+def for_partitioned_write(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write, in tasks of a
+    reasonable size: the rebalance hint lets adaptive execution split a partition that is
+    too large (a busy day and market) over several tasks and merge small ones, so neither
+    one huge task nor a flood of tiny files results."""
+    return df.hint("rebalance", *partition_cols)
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the written rows.
 
