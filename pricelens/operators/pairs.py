@@ -127,7 +127,7 @@ def pair_participation(pair_log: DataFrame, quotes: DataFrame) -> DataFrame:
     return counts.join(quoted, ["market", "item_key"], "left_semi")
 
 
-def top_price_gaps(pair_log: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
+def top_price_gaps(pair_log: DataFrame, k: int = 10, buckets: int = 1024) -> DataFrame:
     """The k largest distinct logged gaps of each day, ranked with a total tie order.
 
     Top-k runs in two rounds so that a busy day is not ranked in one task: first
