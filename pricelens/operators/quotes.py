@@ -35,17 +35,16 @@ def distinct_quotes(quotes: DataFrame) -> DataFrame:
 def by_snapshot_item(quotes: DataFrame) -> DataFrame:
     """Distinct quote rows hash-clustered by snapshot item.
 
-    The clustering is reused by the within-snapshot windows and aggregates, so
-    the quotes are shuffled once; copies fall in one partition and are dropped
-    there (they agree in every column, so adding the day and key to the copy
-    key changes nothing).  The key columns are never null in the quote table;
-    stating it keeps every branch built on these rows identical, so the planner
-    reuses one shuffle for all of them.
+    Copies are removed first, by an aggregate that combines them on the map
+    side, so even a row stored a huge number of times costs one row per map task
+    in the shuffle.  The distinct rows are then clustered by snapshot item; the
+    within-snapshot windows and aggregates reuse that clustering.  The key
+    columns are never null in the quote table; stating it keeps every branch
+    built on these rows identical, so the planner reuses one shuffle for all.
     """
     keyed = quotes.where(F.col("market").isNotNull() & F.col("period").isNotNull()
                          & F.col("item_key").isNotNull() & F.col("price_timestamp").isNotNull())
-    return (keyed.repartition(*SNAPSHOT_ITEM)
-            .dropDuplicates(SNAPSHOT_ITEM + ["row_seq"]))
+    return distinct_quotes(keyed).repartition(*SNAPSHOT_ITEM)
 
 
 def with_stock(rows: DataFrame, counted_markets=schemas.COUNTED_STOCK_MARKETS) -> DataFrame:
