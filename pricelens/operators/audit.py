@@ -62,11 +62,17 @@ def crawl_gaps(quotes: DataFrame) -> DataFrame:
 
 
 def item_first_seen(quotes: DataFrame) -> DataFrame:
-    """First and last quote time of each key, the first market, and its market and day counts."""
-    return (quotes.groupBy("item_key")
-            .agg(F.min("price_timestamp").alias("first_seen"),
-                 F.min(F.struct("price_timestamp", "market")).alias("_first"),
-                 F.max("price_timestamp").alias("last_seen"),
+    """First and last quote time of each key, the first market, and its market and day counts.
+
+    Rows are first reduced to one per key, market and day (combined on the map
+    side), so the distinct counts per key run over that small table.
+    """
+    per_day = (quotes.groupBy("item_key", "market", "period")
+               .agg(F.min("price_timestamp").alias("_first_ts"), F.max("price_timestamp").alias("_last_ts")))
+    return (per_day.groupBy("item_key")
+            .agg(F.min("_first_ts").alias("first_seen"),
+                 F.min(F.struct("_first_ts", "market")).alias("_first"),
+                 F.max("_last_ts").alias("last_seen"),
                  F.count_distinct("market").alias("markets"),
                  F.count_distinct("period").alias("days"))
             .select("item_key", "first_seen", F.col("_first.market").alias("first_market"),
