@@ -2,7 +2,7 @@
 
 A price gap pairs every listing of one market with every listing of the same
 item key in another market's snapshot, many-to-many, with no threshold: the
-reference log keeps zero gaps and repeated listings.  Pairs are built from one
+log keeps zero gaps and repeated listings.  Pairs are built from one
 self-join on the item key with ``a.market < b.market``, which covers every
 unordered pair of markets in one plan.
 """

@@ -14,7 +14,7 @@ TABLES = ["quotes", "catalog", "pair_log", "raw_pages", "rate_pages"]
 SQL_DIR = Path(__file__).resolve().parent.parent / "pricelens" / "plans"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
