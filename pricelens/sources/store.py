@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -67,6 +68,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+def days_of(df: DataFrame, ts_col: str) -> list:
+    """The distinct days of a timestamp column: a short list (the days a run or micro-batch
+    covers), used to name the partitions a job reads."""
+    return sorted(r[0] for r in df.select(F.to_date(ts_col)).distinct().collect())
+
+
+def only_days(df: DataFrame, days: list) -> DataFrame:
+    """Rows of the listed ``period`` partitions; the filter prunes partitions at the scan."""
+    return df.where(F.col("period").isin(days)) if days else df.where(F.lit(False))
+
+
 def for_partitioned_write(df: DataFrame, *partition_cols: str) -> DataFrame:
     """Cluster rows by their output partition before a partitioned write, in tasks of a
     reasonable size: the rebalance hint lets adaptive execution split a partition that is
