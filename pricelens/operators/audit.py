@@ -130,3 +130,17 @@ def crawl_page_inventory(raw_pages: DataFrame) -> DataFrame:
                  F.min("landed_ts").alias("first_landed"), F.max("landed_ts").alias("last_landed")))
 
 
+
+
+def landing_delay_daily(raw_pages: DataFrame) -> DataFrame:
+    """How late landed pages arrive, per market and crawl day: pages (each landed page
+    once, at its first landing), the smallest, mean and largest delay from crawl to landing
+    in seconds, and the pages that landed after their crawl day had ended, which a daily
+    close run at midnight would miss."""
+    first = (raw_pages.groupBy("market", "crawl_ts", "page_no").agg(F.min("landed_ts").alias("landed_ts")))
+    delay = F.unix_micros("landed_ts") - F.unix_micros("crawl_ts")
+    return (first.withColumn("_delay", delay / 1e6)
+            .groupBy("market", F.to_date("crawl_ts").alias("period"))
+            .agg(F.count(F.lit(1)).alias("pages"), F.min("_delay").alias("min_delay_s"),
+                 F.avg("_delay").alias("avg_delay_s"), F.max("_delay").alias("max_delay_s"),
+                 F.count(F.when(F.to_date("landed_ts") > F.to_date("crawl_ts"), 1)).alias("landed_next_day")))

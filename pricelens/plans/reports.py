@@ -173,3 +173,7 @@ def fx_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def round_best_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.round_best_prices(tables.quotes(spark, tables_dir))
+
+
+def landing_delay_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.landing_delay_daily(tables.raw_pages(spark, tables_dir))
