@@ -175,3 +175,26 @@ def round_best_prices(quotes: DataFrame) -> DataFrame:
                     F.col("_high.market").alias("dearest_market"), F.col("_high.price").alias("max_price"),
                     (F.col("_high.price") - F.col("_low.price")).cast(schemas.DELTA).alias("spread"),
                     "markets"))
+
+
+def gap_persistence(pair_log: DataFrame) -> DataFrame:
+    """Runs of consecutive crawl rounds in which an item key shows a positive price gap
+    between the same two markets: where each run starts and ends, how many rounds it lasts
+    and its largest gap.  A gap that persists over many rounds is an opportunity the
+    markets are slow to close; one that appears once is likely a listing glitch.
+
+    The log is first reduced to one row per key, market pair and round (combined on the
+    map side), so the ordered step sees at most one row per round: its size follows the
+    time span covered, never the number of listings.
+    """
+    per_round = (pair_log.where(F.col("delta_price") > 0)
+                 .withColumn("slot", crawl_slot(F.col("price_timestamp")))
+                 .groupBy("item_key", "market_1", "market_2", "slot")
+                 .agg(F.max("delta_price").alias("_gap")))
+    order = Window.partitionBy("item_key", "market_1", "market_2").orderBy("slot")
+    round_no = F.floor(F.unix_micros("slot") / ROUND_MICROS)
+    runs = per_round.withColumn("_run", round_no - F.row_number().over(order))
+    return (runs.groupBy("item_key", "market_1", "market_2", "_run")
+            .agg(F.min("slot").alias("run_start"), F.max("slot").alias("run_end"),
+                 F.count(F.lit(1)).alias("rounds"), F.max("_gap").alias("max_gap"))
+            .drop("_run"))

@@ -177,3 +177,7 @@ def round_best_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_delay_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.landing_delay_daily(tables.raw_pages(spark, tables_dir))
+
+
+def gap_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.gap_persistence(tables.pair_log(spark, tables_dir))
