@@ -47,6 +47,13 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """All tables hold UTC times and days start at UTC midnight; the readers pin the session
+    time zone so that dates, hours and day bounds never follow a machine's local zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

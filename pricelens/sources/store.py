@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.session import pin_utc
+
 
 @dataclass(frozen=True)
 class Store:
@@ -60,6 +62,7 @@ class Store:
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table, or an empty one with ``schema`` when nothing was written yet."""
+    pin_utc(spark)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import schemas
+from pricelens.session import pin_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -16,6 +17,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` of folder ``root`` with its declared schema."""
+    pin_utc(spark)
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 

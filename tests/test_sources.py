@@ -35,3 +35,14 @@ def test_date_helpers(spark):
     row = df.select(dates.compact_day(F.col("d")).alias("day"),
                     dates.legacy_folder(dates.compact_day(F.col("d")), F.col("t")).alias("path")).first()
     assert row.day == dt.date(2023, 6, 7) and row.path == "2023/06/07/lisskins"
+
+
+def test_readers_pin_utc(spark, sf001):
+    from pricelens.plans import reports
+    want = sorted(map(repr, reports.hourly_price_bars(spark, sf001).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted(map(repr, reports.hourly_price_bars(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
