@@ -11,10 +11,12 @@ from pricelens.operators.quotes import COPY_KEY, distinct_quotes
 
 
 def _copies(quotes: DataFrame) -> DataFrame:
-    """Distinct quote rows with the number of times each was stored."""
-    others = [c for c in quotes.columns if c not in COPY_KEY]
-    return (quotes.groupBy(*COPY_KEY)
-            .agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in others]))
+    """Distinct quote rows with the number of times each was stored.
+
+    Copies agree in every column, so grouping by all columns equals grouping by
+    the copy key, and keeps every column a grouping key (no per-row buffers).
+    """
+    return quotes.groupBy(*quotes.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def dedupe_quotes(quotes: DataFrame) -> DataFrame:
@@ -24,7 +26,8 @@ def dedupe_quotes(quotes: DataFrame) -> DataFrame:
 
 def replayed_snapshots(quotes: DataFrame) -> DataFrame:
     """Snapshots in which some row was stored more than once."""
-    return (_copies(quotes).groupBy("market", "price_timestamp")
+    copies = quotes.groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    return (copies.groupBy("market", "price_timestamp")
             .agg(F.sum("copies").alias("stored_rows"), F.count(F.lit(1)).alias("distinct_rows"),
                  F.max("copies").alias("max_copies"))
             .where(F.col("max_copies") > 1))
