@@ -39,3 +39,13 @@ def raw_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def rate_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "rate_pages")
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register every input table of folder ``root`` as a temporary view for ad-hoc SQL
+    (``spark.sql("SELECT ... FROM quotes")``); returns the view names."""
+    names = []
+    for name in schemas.TABLE_SCHEMAS:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+        names.append(name)
+    return names

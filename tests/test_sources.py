@@ -46,3 +46,10 @@ def test_readers_pin_utc(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def test_register_views_for_sql(spark, sf001):
+    from pricelens.sources.tables import register_views
+    assert set(register_views(spark, sf001)) == {"quotes", "catalog", "pair_log", "raw_pages", "rate_pages"}
+    n = spark.sql("SELECT count(DISTINCT market) AS n FROM quotes").first().n
+    assert n == 4
