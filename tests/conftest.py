@@ -35,3 +35,8 @@ def sf01():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def sf1():
+    return os.path.join(data_root(), "sf0.1")
