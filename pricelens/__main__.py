@@ -37,14 +37,17 @@ def main(argv=None) -> None:
     parser.add_argument("--master", default=None, help="Spark master; the cluster default when omitted")
     parser.add_argument("--out", default=None, help="save the result rows here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.tables)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
-    if not args.out and not args.show:
+    if not args.out and not args.show and not args.explain:
         print(result.count())
 
 
