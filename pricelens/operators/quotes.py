@@ -28,8 +28,13 @@ COPY_KEY = ["market", "price_timestamp", "row_seq"]
 
 
 def distinct_quotes(quotes: DataFrame) -> DataFrame:
-    """One row per ``(market, price_timestamp, row_seq)``; such rows are copies of one load."""
-    return quotes.dropDuplicates(COPY_KEY)
+    """One row per ``(market, price_timestamp, row_seq)``; such rows are copies of one load.
+
+    Copies agree in every column, so removing equal rows removes exactly them; with every
+    column a grouping key the planner uses a hash aggregate (a subset key would need a
+    per-row ``first`` of the string columns, which falls back to a sort aggregate).
+    """
+    return quotes.distinct()
 
 
 def by_snapshot_item(quotes: DataFrame) -> DataFrame:
