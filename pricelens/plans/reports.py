@@ -181,3 +181,7 @@ def landing_delay_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.gap_persistence(tables.pair_log(spark, tables_dir))
+
+
+def snapshot_freshness(spark: SparkSession, tables_dir: str, as_of=None, max_age_minutes: int = 60) -> DataFrame:
+    return pairs.snapshot_freshness(tables.quotes(spark, tables_dir), as_of, max_age_minutes)
