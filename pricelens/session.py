@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Page bodies reach the HTML parser in Arrow batches; a few hundred pages (a few MB)
+    # per batch keeps Python worker memory flat whatever the page count.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
