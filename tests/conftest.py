@@ -13,8 +13,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    session = build_session("local[8]", app_name="pricelens-tests", shuffle_partitions=8, extra=extra)
+    session = build_session("local[8]", app_name="pricelens-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     # Tests set their own shared folder only where the cluster names none.
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
