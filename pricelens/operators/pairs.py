@@ -207,10 +207,10 @@ def snapshot_freshness(quotes: DataFrame, as_of=None, max_age_minutes: int = 60)
     q = quotes if as_of is None else quotes.where(F.col("price_timestamp") <= F.lit(as_of).cast("timestamp"))
     newest = q.groupBy("market").agg(F.max("price_timestamp").alias("snapshot_ts"))
     # One row per market: a handful of rows.
-    reference = F.lit(as_of).cast("timestamp") if as_of is not None \
+    measured_at = F.lit(as_of).cast("timestamp") if as_of is not None \
         else F.max("snapshot_ts").over(Window.partitionBy())
     rows = (latest_snapshot(quotes, as_of).groupBy("market").agg(F.count(F.lit(1)).alias("rows")))
     age = (F.unix_micros(F.col("_at")) - F.unix_micros(F.col("snapshot_ts"))) / 60_000_000
-    return (newest.withColumn("_at", reference).join(rows, "market", "inner")
+    return (newest.withColumn("_at", measured_at).join(rows, "market", "inner")
             .select("market", "snapshot_ts", age.alias("age_minutes"), "rows",
                     (age > max_age_minutes).alias("stale")))
