@@ -84,7 +84,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Only the HTML extraction runs Python on executors.  When the package is not
     installed on the cluster, a zip of it is handed to ``addPyFile``, which
-    distributes it with the job; this is done once per Spark application.
+    distributes it with the job; this is done once per Spark application.  The
+    zip is written under the shared folder when that folder is a mounted path,
+    else next to the driver process, from where Spark copies it to executors.
     """
     import os
     import tempfile
@@ -94,12 +96,22 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="pricelens-pkg-"), "pricelens.zip")
+    try:
+        shared = shared_dir(spark)
+    except RuntimeError:
+        shared = ""
+    local_shared = shared.removeprefix("file:") if shared.startswith(("file:", "/")) else ""
+    if local_shared:
+        folder = f"{local_shared}/pricelens/package-{uuid.uuid4().hex[:12]}"
+        os.makedirs(folder, exist_ok=True)
+    else:
+        folder = tempfile.mkdtemp(prefix="pricelens-pkg-")
+    archive = os.path.join(folder, "pricelens.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
+        for root, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
