@@ -77,3 +77,15 @@ def write_pair_day(pairs_of_day: DataFrame, root: str, day: dt.date) -> None:
 def write_catalog_snapshot(catalog: DataFrame, path: str) -> None:
     """Replace the archived catalog snapshot as a whole."""
     catalog.write.mode("overwrite").parquet(path)
+
+
+def scan_pairs(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Archived pair-log rows of days ``start`` to ``end``; only their partitions are read."""
+    return (read_or_empty(spark, root, schemas.ARCHIVED_PAIRS)
+            .where(F.col("period").between(F.lit(start), F.lit(end)))
+            .select("period", *schemas.PAIR_COLUMNS))
+
+
+def read_catalog_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The archived catalog snapshot."""
+    return read_or_empty(spark, path, schemas.CATALOG)
