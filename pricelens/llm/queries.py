@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import bpe, language_id, packing, quality
+from pricelens.llm import bpe, language_id, line_dedup, near_duplicates, packing, quality, secrets
 from pricelens.llm.common import held_out, hashed_sample, prepare, stage
 from pricelens.llm.tokens import read_vocabulary
 
@@ -67,3 +67,32 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+
+
+#: Base kinds of secrets and the one the Markov models add.
+SECRET_KINDS = (*(p[0] for p in secrets.PATTERNS), secrets.RANDOM)
+#: Documents whose words stand for ordinary text when the secret models are trained.
+WORD_DOCS = 300
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each kind, and where."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    sample = hashed_sample(docs, F.col("doc_id"), WORD_DOCS, docs.count())
+    model = secrets.train_random_model(secrets.random_strings(spark).unionByName(secrets.ordinary_words(sample)))
+    found = secrets.find_secrets(docs, model)
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{name}") for k, (name, *_) in enumerate(secrets.PATTERNS)],
+                        F.sha2(secrets.span_list(F.col("base"), SECRET_KINDS), 256).alias("base_sha256"),
+                        secrets.span_list(F.array_sort(F.concat("base", "added")), SECRET_KINDS).alias("spans"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and the number of documents it is linked with."""
+    return near_duplicates.join_similar(read(spark, tables_dir, "documents"))
