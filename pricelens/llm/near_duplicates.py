@@ -207,3 +207,14 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         F.coalesce(F.struct("doc_id", "text_hash").eqNullSafe(F.col("one")), F.lit(True)) .alias("is_one"), "class").select(
         "doc_id", "text_hash", "class_id", "n_links", (F.col("class").isNull() | F.col("is_one")).alias("first"))
+
+
+def keep_first(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each class one text stays, once.
+
+    Columns stay as they are. Texts without a word are no duplicates; rows that repeat id and text are.
+    """
+    first = join_similar(docs).where("first").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    hashed = docs.withColumn("_text", F.xxhash64("text"))
+    kept = hashed.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")

@@ -5,9 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import bpe, language_id, line_dedup, near_duplicates, packing, quality, secrets
+from pricelens.llm import (
+    bpe,
+    hash_search,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    secrets,
+    tree_search,
+)
 from pricelens.llm.common import held_out, hashed_sample, prepare, stage
 from pricelens.llm.tokens import read_vocabulary
+from pricelens.llm.vectors import finite
 
 #: Labelled documents that the quality model is fitted on, at most.
 LABELLED_DOCS = 3000
@@ -96,3 +108,42 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document and the number of documents it is linked with."""
     return near_duplicates.join_similar(read(spark, tables_dir, "documents"))
+
+
+def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by hashing."""
+    vectors = read(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    usable = vectors.where(finite(F.col("vector"))).where(F.exists("vector", lambda x: x != 0))
+    return hash_search.search_by_hashing(usable, usable.where("id % 20 = 0"))
+
+
+def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one, exactly, on components in steps of 1/1024."""
+    vectors = read(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    steps = vectors.where(finite(F.col("vector"))).withColumn(
+        "vector", F.transform("vector", lambda x: F.floor(x.cast("double") * 1024)))
+    return tree_search.search_exactly(steps, steps.where("id % 100 = 0"))
+
+
+#: Documents with digits that the personal-data model is fitted on, about.
+PERSONAL_DOCS = 2000
+
+
+def personal_data_model(docs: DataFrame, rows: int = PERSONAL_DOCS) -> dict | None:
+    signed = docs.where(F.col("text").rlike("[0-9@]")).select("text")
+    return personal_data.train_personal_data(hashed_sample(signed, F.col("text"), rows, signed.count()))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: how many of each kind, and where."""
+    prepare(spark)
+    docs = read(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal_data.find_personal_data(F.col("text"), personal_data_model(docs)).alias("f")).select(
+        "doc_id", "f.*")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    order = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    in_order = F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(
+        F.array_position(order, s["kind"]).alias("k"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(listed("base"), 256).alias("base_sha256"), listed(in_order).alias("spans"))
