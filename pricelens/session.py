@@ -58,16 +58,15 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for job state: the one ``spark.checkpoint.dir`` names.
 
-    Raises when the cluster names none, since a machine-local fallback would
-    lose data when an executor or the driver host goes away.
+    Where a session names none, it is a folder in the warehouse, which Spark's driver and
+    executors share too.  A machine-local temporary folder is never used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_runs"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
