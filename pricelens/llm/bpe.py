@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pricelens.llm.common import partitions, prepare
 from pricelens.llm.tokens import SPLIT, bpe, runs_of, token_ranks
 
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 16_000_000
 #: Rows of an Arrow batch; a row can hold the positions of a block.
-BATCH_ROWS = 64
+BATCH_ROWS = 32
 ROUTED = pa.schema([("block", pa.string()), ("part", pa.int32()), ("route", pa.int64()), ("payload", pa.binary()),
                     ("part_of", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))])
 ROUTED_DDL = ("block string, part int, route long, payload binary, part_of binary, doc_ids array<long>, "
