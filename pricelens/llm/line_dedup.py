@@ -83,14 +83,14 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     runs = (matches.join(own, "key").join(own.select(F.col("key").alias("source"), F.col("lines").alias("earlier")), "source")
             .select("key", F.explode(repeated_runs(F.col("lines"), F.col("earlier"), F.col("shift"), min_words)).alias("run"))
             .groupBy("key").agg(F.collect_set("run").alias("runs")))
+    # The documents' own columns stay in one, so that none clashes with a name used here.
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("t"))
     cut = runs.select(F.col("key.doc_id").alias("cut_id"), F.col("key.t").alias("cut_t"), "runs")
-    rest = F.filter(text_lines(F.col("text")), lambda x, i: ~F.exists("runs", lambda r: (r["a"] <= i) & (i <= r["b"])))
-    columns = [c for c in docs.columns if c != "lines_removed"]
-    joined = docs.select(*columns, F.xxhash64("text").alias("cut_t")).join(
-        cut.withColumnRenamed("cut_t", "same_t"),
-        F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("cut_t") == F.col("same_t")), "left")
-    kept = F.when(F.col("runs").isNotNull(), rest)
-    return joined.withColumn("kept_lines", kept).select(
-        *[F.when(F.col("kept_lines").isNotNull(), F.array_join("kept_lines", "\n")).otherwise(F.col("text")).alias("text")
-          if c == "text" else F.col(c) for c in columns],
-        F.coalesce(F.size(text_lines(F.col("text"))) - F.size("kept_lines"), F.lit(0)).alias("lines_removed"))
+    found_lines = text_lines(F.col("doc.text"))
+    rest = F.filter(found_lines, lambda x, i: ~F.exists("runs", lambda r: (r["a"] <= i) & (i <= r["b"])))
+    joined = whole.join(cut, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("t") == F.col("cut_t")), "left").select(
+        "doc", F.when(F.col("runs").isNotNull(), rest).alias("kept"))
+    text = F.when(F.col("kept").isNull(), F.col("doc.text")).otherwise(F.array_join("kept", "\n"))
+    return joined.select(
+        *[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "lines_removed"],
+        F.coalesce(F.size(text_lines(F.col("doc.text"))) - F.size("kept"), F.lit(0)).alias("lines_removed"))

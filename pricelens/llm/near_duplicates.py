@@ -205,8 +205,7 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
     return rows.join(firsts, "class", "left").select(
         "doc_id", "text_hash", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
-        F.coalesce(F.struct("doc_id", "text_hash").eqNullSafe(F.col("one")), F.lit(True)) .alias("is_one"), "class").select(
-        "doc_id", "text_hash", "class_id", "n_links", (F.col("class").isNull() | F.col("is_one")).alias("first"))
+        (F.col("class").isNull() | F.struct("doc_id", "text_hash").eqNullSafe(F.col("one"))).alias("first"))
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
@@ -214,7 +213,7 @@ def keep_first(docs: DataFrame) -> DataFrame:
 
     Columns stay as they are. Texts without a word are no duplicates; rows that repeat id and text are.
     """
-    first = join_similar(docs).where("first").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    hashed = docs.withColumn("_text", F.xxhash64("text"))
-    kept = hashed.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    first = join_similar(docs).where("first").select(F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_text")).distinct()
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    kept = whole.join(first, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("hash") == F.col("first_text")), "left_semi")
+    return kept.dropDuplicates(["id", "hash"]).select("doc.*")

@@ -2,8 +2,8 @@
 
 Documents are tokenized and closed by an end token; longer ones than a sequence are cut.  The
 pieces are placed by the sum-of-squares rule: each goes where the squares of the numbers of
-open sequences, counted by the room they have left, add up to the least.  Rooms that are hard to
-fill are thus not piled up.
+open sequences, counted by the room they have left, add up to the least, and opens a new sequence
+only where none has room.  Rooms that are hard to fill are thus not piled up.
 """
 
 from __future__ import annotations
@@ -62,10 +62,9 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
         gain = 2 * (count[:capacity + 1 - size] - count[size:]) + 2
         gain[0] = 1 - 2 * count[size]
         gain[count[size:] == 0] = np.inf
-        gain[capacity - size] = 2 * count[capacity - size] + 1 if size < capacity else 0  # a new sequence
         left = int(gain.argmin())
-        if left == capacity - size:
-            number, made = made, made + 1
+        if gain[left] == np.inf:  # a new sequence only where no open one has room
+            left, number, made = capacity - size, made, made + 1
         else:
             number = open_bins[left + size].pop()
             count[left + size] -= 1

@@ -55,7 +55,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def tokens(text: str) -> list[tuple[int, int, str]]:
     out = []
     for m in TOKEN.finditer(text):
-        if SIGN.search(m[0]):
+        if SIGN.search(m[0]):  # so something is left without the marks at its ends
             own = m[0].lstrip(EDGES)
             start = m.end() - len(own)
             own = own.rstrip(EDGES)
@@ -91,7 +91,7 @@ def graph(texts: list[str]) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
                 skip.append((last[same], place))
             last[same] = before = place
     links = lambda pairs: np.array(pairs, np.int64).reshape(-1, 2)
-    return nodes, np.array([features(n[3]) for n in nodes], float).reshape(len(nodes), -1), links(chain), links(skip)
+    return nodes, np.array([features(n[3]) for n in nodes], float).reshape(len(nodes), len(features("0"))), links(chain), links(skip)
 
 
 def softmax(x: np.ndarray) -> np.ndarray:

@@ -44,13 +44,16 @@ def train_random_model(samples: DataFrame) -> list[float]:
     pairs = signs.select("is_random", F.explode(F.zip_with(
         F.slice("s", F.lit(1), F.size("s") - 1), F.slice("s", F.lit(2), F.size("s") - 1),
         lambda a, b: a * WIDTH + b)).alias("pair"))
-    counts = [[1.0] * WIDTH**2, [1.0] * WIDTH**2]
+    counts = [[0] * WIDTH**2, [0] * WIDTH**2]
     for row in pairs.groupBy("is_random", "pair").count().collect():  # at most two for each pair of characters
         counts[row["is_random"]][row["pair"]] += row["count"]
     logs = []
     for table in counts:
+        # Rare pairs lean on how often the second character comes at all, and that on equal chances.
+        total = sum(table) + 1
+        single = [0.9 * (sum(table[b::WIDTH]) + 1 / WIDTH) / total + 0.1 / WIDTH for b in range(WIDTH)]
         starts = [sum(table[a * WIDTH:(a + 1) * WIDTH]) for a in range(WIDTH)]
-        logs.append([math.log(n / starts[i // WIDTH]) for i, n in enumerate(table)])
+        logs.append([math.log((n + 20 * single[i % WIDTH]) / (starts[i // WIDTH] + 20)) for i, n in enumerate(table)])
     return [random - ordinary for ordinary, random in zip(*logs, strict=True)]
 
 
