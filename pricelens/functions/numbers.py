@@ -14,6 +14,10 @@ PRICE_TEXT = r"^[0-9]+(\.[0-9]*)?$|^\.[0-9]+$"
 TRADEIT_FEE_FACTOR = "0.65"
 
 
+# US cents; narrow enough for a product with a rate to keep all its decimals.
+CENTS = "decimal(12,0)"
+
+
 def price_from_text(c: Column) -> Column:
     """Decimal price of a cleaned price text, null unless it is digits with at most one dot."""
     return F.when(c.rlike(PRICE_TEXT), c.try_cast(schemas.PRICE))
@@ -21,10 +25,15 @@ def price_from_text(c: Column) -> Column:
 
 def cents_to_roubles(cents: Column, rate: Column) -> Column:
     """``round(cents / 100 × rate, 2)`` half-up, then times the fee factor, exactly in decimal."""
-    raw = cents.cast("decimal(20,0)") * rate / F.lit(100)
+    raw = cents.cast(CENTS) * rate / F.lit(100)
     return (F.round(raw, 2) * F.lit(TRADEIT_FEE_FACTOR).cast("decimal(3,2)")).cast(schemas.PRICE)
 
 
 def mean_decimal(c: Column, scale: int = 3) -> Column:
     """Mean of a decimal column rounded half-up to ``scale`` places, exact for any count."""
-    return F.round(F.sum(c) / F.count(c), scale).cast(schemas.AVG_PRICE)
+    return mean_of(F.sum(c), F.count(c), scale)
+
+
+def mean_of(total: Column, count: Column, scale: int = 3) -> Column:
+    """``total / count`` rounded half-up once; a wide total would leave the division too few decimals."""
+    return F.round(total.cast("decimal(24,4)") / count, scale).cast(schemas.AVG_PRICE)

@@ -31,12 +31,17 @@ def crawl_slot(ts: Column) -> Column:
 def latest_snapshot(quotes: DataFrame, as_of=None) -> DataFrame:
     """All distinct rows of each market's newest snapshot at or before ``as_of``.
 
-    The newest time per market is one row per market, so it is broadcast: the
-    rows are filtered where they lie, without a shuffle.
+    The newest time of each market is looked up first, so the rows are read by market, day
+    and time: other partitions of a stored history are not opened, and nothing is shuffled.
     """
     q = quotes if as_of is None else quotes.where(F.col("price_timestamp") <= F.lit(as_of).cast("timestamp"))
-    newest = q.groupBy("market").agg(F.max("price_timestamp").alias("price_timestamp"))
-    rows = q.join(F.broadcast(newest), ["market", "price_timestamp"], "left_semi")
+    newest = q.where(F.col("market").isNotNull()).groupBy("market").agg(
+        F.unix_micros(F.max("price_timestamp")).alias("at")).where("at is not null").collect()
+    wanted = F.lit(False)
+    for row in newest:
+        at = F.timestamp_micros(F.lit(row["at"]))
+        wanted |= (F.col("market") == row["market"]) & (F.col("period") == F.to_date(at)) & (F.col("price_timestamp") == at)
+    rows = q.where(wanted)
     return distinct_quotes(rows).select(*schemas.QUOTE_COLUMNS)
 
 
@@ -154,7 +159,7 @@ def pair_log_daily_summary(pair_log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct("item_key").alias("items"),
                  F.count(F.when(F.col("delta_price") == 0, 1)).alias("zero_gaps"),
                  F.max("delta_price").alias("max_delta"),
-                 F.avg("delta_price").cast("double").alias("avg_delta")))
+                 F.avg(F.col("delta_price").cast("double")).alias("avg_delta")))
 
 
 
