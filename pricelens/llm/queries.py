@@ -62,14 +62,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 1024 tokens."""
-    return pack_texts(read(spark, tables_dir, "documents"))
+    """Where each piece of each document lies in training sequences of 1024 tokens, with a checksum of its ids."""
+    return pack_texts(read(spark, tables_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    pieces = packing.tokenized_pieces(docs, read_vocabulary("byte_bpe_50k.tiktoken"))
-    return packing.pack(stage(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
-                              "pieces"))
+    """The token ids of each piece of each document and their place in training sequences of 1024 tokens."""
+    return packing.pack(stage(packing.tokenized_pieces(docs, read_vocabulary("byte_bpe_50k.tiktoken")), "pieces"))
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

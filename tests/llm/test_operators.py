@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricelens.llm import (
     bpe,
     hash_search,
@@ -73,6 +74,15 @@ def test_pieces_are_the_tokenizers_ids_and_fill_sequences_without_gaps(spark, od
     assert max(a + n for _, a, n in places) <= 64
 
 
+def test_training_sequences_hold_the_texts(spark, odd_docs):
+    docs = odd_docs.where("doc_id > 1")
+    known = encoding(read_vocabulary("byte_bpe_50k.tiktoken"))
+    found = {}
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect():
+        found[r["doc_id"]] = found.get(r["doc_id"], []) + np.frombuffer(r["ids"], "<u4").tolist()
+    assert {i: known.decode(ids[:-1]) for i, ids in found.items()} == {i: t or "" for i, t in enumerate(ODD[1:], 2)}
+
+
 def test_packing_leaves_little_room():
     lengths = np.random.default_rng(3).integers(1, 1025, 4000)
     bins, _ = packing.place(lengths, 1024)
