@@ -1,96 +1,119 @@
-"""Removal of passages that earlier documents already hold, line by line.
+"""Removal of passages that earlier documents already hold, word by word across lines.
 
-Every shortest run of lines that holds enough words is a window.  Its smallest line hash,
-together with the hash of the window, is its fingerprint; any repeated passage of that many words
-contains a whole window, so its fingerprint repeats too.  Later windows are joined with the
-first one of their fingerprint, the match is extended line by line in both directions, and the
-later run is deleted.  The first copy of a passage always stays.
+Of every window of half a passage's words, the place with the smallest word hash is selected; the
+hash of the words from there on is a fingerprint.  Two copies of a passage select the same place, so
+only passages around repeated fingerprints are looked at closely: each run of exactly the wanted number of
+words is joined with its first copy, and later ones are deleted.  Overlapping runs join up to
+the whole repeated passage, wherever in a line it starts or ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.common import stage
 
 
-def text_lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def text_words(text: Column) -> Column:
+    """What stands between spaces and line breaks, without empty strings."""
+    return F.filter(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ", -1), lambda x: x != "")
+
+
+def fingerprints(text: Column, min_words: int) -> Column:
+    """Place ``at`` and hash ``print`` of the selected words; each run of ``min_words`` holds one as a whole."""
+    size = (min_words + 1) // 2
+    places = min_words - size + 1
+
+    def selected(words: Column) -> Column:
+        # The hash stands above the place in one number, so the smallest names its place; the first of equals wins.
+        ranked = F.transform(words, lambda x, i: F.shiftleft(F.hash(x).cast("bigint"), 32) + i)
+        smallest = bind(ranked, lambda r: F.array_distinct(F.transform(
+            F.sequence(F.lit(1), F.size(r) - (min_words - 1)), lambda i: F.array_min(F.slice(r, i, places)))))
+        return F.transform(smallest, lambda x: bind(x.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"), lambda at: F.struct(
+            at.alias("at"), F.xxhash64(F.slice(words, at + 1, size)).alias("print"))))
+
+    return bind(text_words(text), lambda words: F.when(F.size(words) >= min_words, selected(words)))
+
 
+def runs_around(text: Column, at: Column, min_words: int) -> Column:
+    """Place and hash of every run of ``min_words`` words that holds one of the fingerprints ``at``."""
+    before = min_words - (min_words + 1) // 2
+    near = lambda words: F.array_distinct(F.flatten(F.transform(at, lambda p: F.sequence(
+        F.greatest(p - before, F.lit(0)), F.least(p, F.size(words) - min_words)))))
+    return bind(text_words(text), lambda words: F.transform(near(words), lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.slice(words, i + 1, min_words)).alias("run"))))
 
-def described(lines: Column) -> Column:
-    """Line number, hash and words of every line that isn't blank; spaces at the ends don't count."""
-    all_lines = F.transform(lines, lambda x, i: F.struct(
-        i.alias("i"), F.xxhash64(F.trim(x)).alias("h"),
-        F.when(F.trim(x) == "", 0).otherwise(1 + F.length(F.trim(x)) - F.length(F.replace(F.trim(x), F.lit(" ")))).alias("w")))
-    return F.filter(all_lines, lambda x: x["w"] > 0)
 
+def joined_up(runs: Column) -> Column:
+    """Runs of words ``a`` to ``b``, in order, with those that touch or overlap made one."""
+    kind = "array<struct<a:int,b:int>>"
+    start = F.struct(F.lit(-1).alias("a"), F.lit(-2).alias("b"), F.array().cast(kind).alias("done"))
+    close = lambda s: F.when(s["a"] < 0, s["done"]).otherwise(
+        F.concat(s["done"], F.array(F.struct(s["a"].alias("a"), s["b"].alias("b")))))
+    return F.aggregate(runs, start, lambda s, x: F.when((s["a"] >= 0) & (x["a"] <= s["b"] + 1), F.struct(
+        s["a"].alias("a"), F.greatest(s["b"], x["b"]).alias("b"), s["done"].alias("done"))).otherwise(
+        F.struct(x["a"].alias("a"), x["b"].alias("b"), close(s).alias("done"))), close)
 
-def windows(lines: Column, min_words: int) -> Column:
-    """For each line the shortest run from it with ``min_words`` words: place, smallest hash, hash of all."""
-    def grow(run: Column, x: Column) -> Column:
-        return F.when(run["w"] >= min_words, run).otherwise(F.struct(
-            (run["w"] + x["w"]).alias("w"), F.least(run["low"], x["h"]).alias("low"),
-            F.xxhash64(run["all"], x["h"]).alias("all")))
 
-    def window(x: Column, i: Column) -> Column:
-        own = F.struct(x["w"].alias("w"), x["h"].alias("low"), F.xxhash64(F.lit(0).cast("bigint"), x["h"]).alias("all"))
-        run = F.when(x["w"] >= min_words, own).otherwise(
-            F.aggregate(F.slice(lines, i + 2, F.lit(min_words)), own, grow))
-        return F.struct(i.alias("at"), run.alias("run"))
+def without_runs(text: Column, runs: Column) -> Column:
+    """The text without some runs of words; what stood on different lines stays on different lines."""
+    # Each part begins with the line break before it, if there is one.
+    parts = F.split(F.replace(text, F.lit("\n"), F.lit(" \n")), " ", -1)
+    written = lambda some: F.replace(F.array_join(some, " "), F.lit(" \n"), F.lit("\n"))
 
-    return F.filter(F.transform(lines, window), lambda x: x["run"]["w"] >= min_words)
+    def rest(parts: Column, places: Column) -> Column:
+        def add(kept: Column, i: Column) -> Column:
+            first = F.when(i == 0, 0).otherwise(F.get(places, F.get(runs, i - 1)["b"]) + 1)
+            end = F.when(i == F.size(runs), F.size(parts)).otherwise(F.get(places, F.get(runs, i)["a"]))
+            cut = F.get(places, F.get(runs, i - 1)["a"])
+            broken = F.exists(F.slice(parts, cut + 1, first - cut), lambda x: x.startswith("\n"))
+            return bind(written(F.slice(parts, first + 1, end - first)), lambda more: (
+                F.when(more == "", kept)
+                .when(i == 0, more)
+                .when(kept == "", F.when(more.startswith("\n"), F.substring(more, 2, 2**31 - 1)).otherwise(more))
+                .when(more.startswith("\n"), F.concat(kept, more))
+                .otherwise(F.concat(kept, F.when(broken, "\n").otherwise(" "), more))))
 
+        return F.aggregate(F.sequence(F.lit(0), F.size(runs)), F.lit(""), add)
 
-def repeated_runs(lines: Column, earlier: Column, shift: Column, min_words: int) -> Column:
-    """First and last line number of each run that equals the one ``shift`` lines on in ``earlier``."""
-    runs = "array<struct<a:int,b:int>>"
-    start = F.struct(F.lit(0).alias("w"), F.lit(0).alias("a"), F.lit(0).alias("b"), F.array().cast(runs).alias("runs"))
-    close = lambda s: F.when(s["w"] >= min_words, F.concat(
-        s["runs"], F.array(F.struct(s["a"].alias("a"), s["b"].alias("b"))))).otherwise(s["runs"])
-    compared = F.transform(lines, lambda x, i: F.struct(
-        x["i"].alias("i"), x["w"].alias("w"),
-        F.coalesce((i + shift >= 0) & (F.get(earlier, i + shift)["h"] == x["h"]), F.lit(False)).alias("same")))
-    return F.aggregate(compared, start, lambda s, x: F.when(x["same"], F.struct(
-        (s["w"] + x["w"]).alias("w"), F.when(s["w"] == 0, x["i"]).otherwise(s["a"]).alias("a"), x["i"].alias("b"),
-        s["runs"].alias("runs"))).otherwise(F.struct(
-            F.lit(0).alias("w"), F.lit(0).alias("a"), F.lit(0).alias("b"), close(s).alias("runs"))), close)
+    filled = lambda parts: F.filter(F.transform(parts, lambda x, i: F.when(~x.isin("", "\n"), i)), lambda i: i.isNotNull())
+    return bind(parts, lambda p: bind(filled(p), lambda places: rest(p, places)))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The same rows and columns, with later copies of passages cut out of ``text``.
 
-    A passage is a run of whole lines with ``min_words`` words or more (counted by spaces); blank
-    lines inside it go with it.  Documents come in the order of ``doc_id`` (null first), and a
+    A passage is a run of ``min_words`` words or more, counted by spaces and line breaks; it may start and end inside
+    a line, and blank lines inside it go with it.  Documents come in the order of ``doc_id`` (null first), and a
     passage repeated inside one document counts too.  Rows with the same id and text are one
     document, so all of them keep what one keeps.  A text of which nothing is new becomes empty;
-    null and empty texts stay as they are.  ``lines_removed`` is added (replaced if there).
+    null and empty texts stay as they are.  ``lines_removed`` is added (replaced if there): the lines of which nothing is left.
     """
-    key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("t"))
-    lines = stage(docs.select(key.alias("key"), described(text_lines(F.col("text"))).alias("lines"))
-                  .where(F.size("lines") > 0).select("key", "lines", windows(F.col("lines"), min_words).alias("windows")),
-                  "lines")
-    found = lines.select("key", F.explode("windows").alias("x")).select(
-        "key", F.col("x.at").alias("at"), F.col("x.run.low").alias("low"), F.col("x.run.all").alias("all"))
-    first = (found.groupBy("low", "all").agg(F.min(F.struct("key", "at")).alias("first"), F.max(F.struct("key", "at")).alias("last"))
-             .where("first != last").drop("last"))
-    matches = (found.join(first, ["low", "all"]).where(F.struct("key", "at") != F.col("first"))
-               .groupBy("key", F.col("first.key").alias("source"), (F.col("first.at") - F.col("at")).alias("shift"))
-               .agg(F.lit(1).alias("one")))
-    # Each text once is enough here, however many rows share id and text.
-    own = lines.select("key", "lines")
-    runs = (matches.join(own, "key").join(own.select(F.col("key").alias("source"), F.col("lines").alias("earlier")), "source")
-            .select("key", F.explode(repeated_runs(F.col("lines"), F.col("earlier"), F.col("shift"), min_words)).alias("run"))
-            .groupBy("key").agg(F.collect_set("run").alias("runs")))
     # The documents' own columns stay in one, so that none clashes with a name used here.
-    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("t"))
-    cut = runs.select(F.col("key.doc_id").alias("cut_id"), F.col("key.t").alias("cut_t"), "runs")
-    found_lines = text_lines(F.col("doc.text"))
-    rest = F.filter(found_lines, lambda x, i: ~F.exists("runs", lambda r: (r["a"] <= i) & (i <= r["b"])))
-    joined = whole.join(cut, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("t") == F.col("cut_t")), "left").select(
-        "doc", F.when(F.col("runs").isNotNull(), rest).alias("kept"))
-    text = F.when(F.col("kept").isNull(), F.col("doc.text")).otherwise(F.array_join("kept", "\n"))
+    whole = docs.select(F.struct("*").alias("doc"), F.struct(F.col("doc_id"), F.xxhash64("text").alias("t")).alias("key"))
+    text = F.col("doc.text")
+    found = stage(whole.select("key", F.explode(fingerprints(text, min_words)).alias("x")).select("key", "x.*"), "prints")
+    repeated = found.groupBy("print").count().where("count > 1").select("print")
+    near = found.join(repeated, "print").groupBy("key").agg(F.collect_set("at").alias("near"))
+    runs = stage(whole.select("key", text.alias("text")).join(near, "key")
+                 .select("key", F.explode(runs_around(F.col("text"), F.col("near"), min_words)).alias("x")).select("key", "x.*"), "runs")
+    place = F.struct("key", "at")
+    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    # A run that overlaps its own first copy leaves that copy whole.
+    begin = F.when(F.col("key") == F.col("first.key"), F.greatest("at", F.col("first.at") + min_words)).otherwise(F.col("at"))
+    cut = (runs.join(first, "run").where(place != F.col("first"))
+           .select("key", F.struct(begin.alias("a"), (F.col("at") + (min_words - 1)).alias("b")).alias("cut")).where("cut.a <= cut.b")
+           .groupBy("key").agg(joined_up(F.array_sort(F.collect_set("cut"))).alias("cuts")))
+    joined = whole.join(cut, "key", "left").select("doc", F.when(F.col("cuts").isNotNull(), without_runs(text, F.col("cuts"))).alias("kept"))
+    count = lambda x: F.length(x) - F.length(F.replace(x, F.lit("\n"), F.lit(""))) + 1
     return joined.select(
-        *[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "lines_removed"],
-        F.coalesce(F.size(text_lines(F.col("doc.text"))) - F.size("kept"), F.lit(0)).alias("lines_removed"))
+        *[F.coalesce("kept", text).alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "lines_removed"],
+        F.when(F.col("kept").isNull(), 0).when(F.col("kept") == "", count(text)).otherwise(count(text) - count(F.col("kept"))).alias("lines_removed"))

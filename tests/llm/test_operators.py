@@ -116,6 +116,17 @@ def test_later_copies_of_passages_go(spark):
     assert rows[1]["runs"] == "other"
 
 
+def test_passages_go_wherever_in_a_line_they_start_and_end(spark):
+    passage, early, late = words(8, 60).split(), words(9, 40), words(10, 40)
+    whole, lined = " ".join(passage), "\n".join(" ".join(passage[i:i + 7]) for i in range(0, 60, 7))
+    docs = table(spark, [f"{early} {' '.join(passage[:30])} other", f"a {whole} b", f"c d {whole} e\nf", f"g\nh {lined} i\n\nj",
+                         f"k {' '.join(passage[:49])} l", " ".join(["m"] * 200), f"{late}\n{whole}"])
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert rows[2] == f"a {whole} b"  # the first document holds only half of it
+    assert rows[3] == "c d e\nf" and rows[4] == "g\nh\ni\n\nj" and rows[7] == late
+    assert rows[5] == f"k {' '.join(passage[:49])} l" and rows[6] == " ".join(["m"] * 50)
+
+
 def vectors(spark, rows):
     return spark.createDataFrame(rows, "id long, vector array<long>")
 
