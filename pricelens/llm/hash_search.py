@@ -4,6 +4,7 @@ Every table hashes a vector by the cells in which a few random projections fall.
 projections of a neighbour lie from those of a query is normally distributed, so each cell has a
 known chance to hold it.  A query visits cells in the order of that chance until together they
 reach the wanted recall, and the vectors found in all tables are ranked by their exact products.
+Queries that find too few visit more cells, and at last all vectors.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import hashed_sample, prepare
+from pricelens.llm.common import hashed_sample, prepare, stage
 from pricelens.llm.vectors import in_tiles, matrix, nearest_candidates
 
 TABLES = 2
@@ -91,7 +92,7 @@ def search_by_hashing(data: DataFrame, queries: DataFrame, k: int = 20, recall:
 
     Both tables have ``id`` and ``vector``, an array of finite numbers that aren't all zero.  Scores are exact, and equal
     ones go to the smaller id.  A query doesn't find rows of its own id, nor vectors of another length; equal rows count
-    once, and null ids take no part.  Where buckets hold fewer than ``k``, all of them are returned.
+    once, and null ids take no part.  Where there are fewer than ``k`` candidates, all of them are returned.
     """
     prepare(data.sparkSession)
     data = nearest_candidates(data.where("id is not null").select("id", "vector"), k + 1)
@@ -105,9 +106,9 @@ def search_by_hashing(data: DataFrame, queries: DataFrame, k: int = 20, recall:
     sample = hashed_sample(data.where(F.size("vector") == known[0]["size"]), F.col("id"), SAMPLE, total).orderBy("id").collect()
     distance = neighbour_distance(np.array([r["vector"] for r in sample], float).reshape(len(sample), -1), longest, total, k)
     functions = max(2, round(math.log(max(total / BUCKET_ROWS, 1), 3)))
-    wanted = 1 - (1 - recall) ** (1 / TABLES)
+    missed = (1 - recall) ** (1 / TABLES)
 
-    def keys_of(is_query: bool):
+    def keys_of(is_query: bool, wanted: float = 1.0):
         @F.pandas_udf("array<long>")
         def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for vectors in batches:
@@ -134,11 +135,25 @@ def search_by_hashing(data: DataFrame, queries: DataFrame, k: int = 20, recall:
             found_scores.append(exact[best])
         return pa.table({"query_id": own, "ids": pa.array(found_ids, pa.list_(pa.int64())), "scores": pa.array(found_scores, pa.list_(pa.float64()))})
 
-    left, right = in_tiles(data.withColumn("key", F.explode(keys_of(False)("vector"))),
-                           queries.withColumn("key", F.explode(keys_of(True)("vector"))), ["key"], BUCKET_ROWS, 4096)
-    found = left.cogroup(right).applyInArrow(compare, "query_id long, ids array<long>, scores array<double>")
-    pairs = F.zip_with("ids", "scores", lambda i, s: F.struct((-s).alias("away"), i.alias("vec_id")))
-    # Each bucket gives at most k, so what meets here is bounded by the buckets a query visits.
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(pairs)))), 1, k).alias("best"))
+    def search(held: DataFrame, asked: DataFrame) -> DataFrame:
+        left, right = in_tiles(held, asked, ["key"], BUCKET_ROWS, 4096)
+        found = left.cogroup(right).applyInArrow(compare, "query_id long, ids array<long>, scores array<double>")
+        pairs = F.zip_with("ids", "scores", lambda i, s: F.struct((-s).alias("away"), i.alias("vec_id")))
+        # Each tile gives at most k, so what meets here is bounded by the tiles a query visits.
+        best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(pairs)))), 1, k)
+        return stage(found.groupBy("query_id").agg(best.alias("best")), "neighbours")
+
+    hashed = data.withColumn("key", F.explode(keys_of(False)("vector")))
+    probed = lambda asked, wanted: asked.withColumn("key", F.explode(keys_of(True, wanted)("vector")))
+    by_size = lambda df: df.withColumn("key", F.size("vector").cast("long"))
+    there = data.sparkSession.createDataFrame([(r["size"], r["n"]) for r in known], "size int, there long")
+    best = search(hashed, probed(queries, 1 - missed))
+    for again in (lambda asked: search(hashed, probed(asked, 1 - missed / 100)), lambda asked: search(by_size(data), by_size(asked))):
+        enough = best.join(queries.select(F.col("id").alias("query_id"), F.size("vector").alias("size")).join(F.broadcast(there), "size"), "query_id").where(
+            F.size("best") >= F.least(F.lit(k), "there")).select("query_id").distinct()
+        few = stage(queries.join(enough, queries["id"] == enough["query_id"], "left_anti"), "few")
+        if few.isEmpty():
+            break
+        best = best.join(enough, "query_id", "left_semi").unionByName(again(few))
     return best.select("query_id", F.posexplode("best").alias("place", "one")).select(
         "query_id", (F.col("place") + 1).alias("rank"), "one.vec_id", (-F.col("one.away")).alias("score"))

@@ -163,6 +163,17 @@ def test_hash_search_reaches_its_recall_with_exact_scores(spark):
     assert hash_search.search_by_hashing(data.limit(0), data.limit(0)).count() == 0
 
 
+def test_hash_search_fills_up_queries_whose_cells_are_empty(spark):
+    x = np.random.default_rng(8).normal(size=(300, 16))
+    x[0] *= 1000  # next to it all others are almost one point
+    for rows, k in ((x, 20), (x[1:13], 20)):
+        data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id long, vector array<double>")
+        found = {}
+        for r in hash_search.search_by_hashing(data, data.where("id % 5 = 0"), k).collect():
+            found.setdefault(r["query_id"], set()).add(r["vec_id"])
+        assert {q: len(ids) for q, ids in found.items()} == dict.fromkeys(range(0, len(rows), 5), min(k, len(rows) - 1))
+
+
 def test_secrets_by_pattern_and_by_likelihood(spark):
     digest = hashlib.sha256(b"made up").hexdigest()
     texts = [f'é🙂 Token = "{digest}" x', "AKIA" + "Q7" * 9, "token=short", "secret:token:abcdefgh", "nothing to see",
