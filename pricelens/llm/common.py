@@ -35,4 +35,6 @@ def held_out(doc_id: Column) -> Column:
 def hashed_sample(df: DataFrame, key: Column, rows: int, total: int) -> DataFrame:
     """About ``rows`` of ``total`` rows, chosen by a hash of ``key``: the same ones in every run."""
     share = min(1.0, rows / max(total, 1))
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Millionths by the low digits of the hash, and steps within them by its high bits: no share is too small.
+    place = F.pmod(F.xxhash64(key), F.lit(10**6)) * 10**12 + F.pmod(F.shiftright(F.xxhash64(key), 20), F.lit(10**12))
+    return df.where(place < int(share * 10**18))

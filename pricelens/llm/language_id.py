@@ -26,12 +26,13 @@ def language_dictionaries(docs: DataFrame, docs_per_language: int = 200,
                           dictionary_bytes: int = 100_000) -> dict[str, bytes]:
     """Raw-content dictionaries from the columns ``text`` and ``lang``.
 
-    About ``docs_per_language`` documents of each language are read, and the first
+    About ``docs_per_language`` different texts of each language are read, and the first
     ``dictionary_bytes`` of their joined text kept: the only bounds, and they hold for training
     alone.  Rows without language or text teach nothing.
     """
     usable = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    # Copies count once: the sample is drawn by text, so they would only make its share too small.
+    counts = {r["lang"]: r["count"] for r in usable.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     picked = None
     for lang, total in counts.items():
         part = hashed_sample(usable.where(F.col("lang") == lang), F.col("text"), docs_per_language, total)

@@ -25,7 +25,7 @@ from pricelens.llm import (
     secrets,
     tree_search,
 )
-from pricelens.llm.common import stage
+from pricelens.llm.common import hashed_sample, stage
 from pricelens.llm.tokens import bpe as encoding
 from pricelens.llm.tokens import read_vocabulary
 
@@ -215,6 +215,12 @@ def test_language_and_quality_on_held_out_rows(spark, sf01):
     assert sum((r["s"] >= 0.7) == r["quality"] for r in rows) > 0.95 * len(rows)
 
 
+def test_a_language_of_many_copies_has_a_dictionary(spark):
+    copies = spark.range(10_000).select(F.concat(F.lit("made up text "), F.col("id") % 3).alias("text"), F.lit("xx").alias("lang"))
+    assert language_id.language_dictionaries(copies)["xx"].count(b"made up") == 3
+    assert 2 < hashed_sample(spark.range(20_000_000), F.col("id"), 10, 20_000_000).count() < 25
+
+
 def test_odd_and_missing_rows_have_defined_results(odd_docs):
     rows = odd_docs.select("text", language_id.identify_language(F.col("text"), {"xx": b"word words"})["lang_pred"].alias("l"),
                            quality.quality_score(F.col("text"), None).alias("q")).collect()
