@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pricelens.llm import (
     bpe,
+    divergence,
     hash_search,
     language_id,
+    length_packing,
     line_dedup,
     near_duplicates,
     packing,
@@ -72,6 +74,19 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     return packing.pack(stage(packing.tokenized_pieces(docs, read_vocabulary("byte_bpe_50k.tiktoken")), "pieces"))
 
 
+def documents_packed_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens, with a checksum of its ids."""
+    tokenizer = read_vocabulary("word_bpe_49k.json").decode()
+    pieces = stage(length_packing.word_pieces(read(spark, tables_dir, "documents"), tokenizer), "word-pieces", "zstd")
+    return length_packing.pack_by_length(pieces).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every source of documents differs from the others of its language, and in which terms."""
+    return divergence.source_divergence(read(spark, tables_dir, "documents"))
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document's token ids and of the bytes they decode to."""
     vocabulary = read_vocabulary("byte_bpe_multi_50k.tiktoken")
