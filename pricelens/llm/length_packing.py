@@ -9,7 +9,6 @@ count.  Every piece then finds its place by its rank among the pieces of its len
 from __future__ import annotations
 
 import heapq
-import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
@@ -21,11 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.common import prepare, stage
-
-#: The tokenizer drops white space, so what stands between these characters is encoded on its own.
-WORD = re.compile(r"[^ \t\n\r]+")
-#: Words whose ids a task keeps at once.
-MOST_KEPT = 1_500_000
+from pricelens.llm.tokens import WordEndEncoder
 
 SLOTS = "length int, first long, last long, copies long, sequence long, place long"
 
@@ -33,7 +28,7 @@ SLOTS = "length int, first long, last long, copies long, sequence long, place lo
 def word_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """The token ids of every ``text`` in pieces: ``doc_id, start, length, ids, doc_tokens, part, nth``.
 
-    ``tokenizer`` is the content of a tokenizer file that drops white space; names of special tokens
+    ``tokenizer`` is the content of a file for ``WordEndEncoder``; names of special tokens
     in a text are ordinary text.  ``ids`` holds little-endian unsigned 32-bit integers, closed by ``end_id``.  Documents of
     more than ``capacity`` tokens are cut into full pieces and a rest.  Null and empty texts have
     one piece, the end token.  Each row is a document, also where an id repeats or is null.
@@ -43,23 +38,13 @@ def word_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: i
     model = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(model.value)
-        encoder.encode_special_tokens = True
+        encoder = WordEndEncoder(model.value)
         end, part = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
-        known: dict[str, bytes] = {}
         seen: Counter = Counter()
         for batch in batches:
-            texts = [WORD.findall(text or "") for text in batch["text"]]
-            if len(known) > MOST_KEPT:
-                known.clear()
-            new = list(set().union(*texts).difference(known))
-            for word, found in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
             rows = []
-            for doc_id, words in zip(batch["doc_id"], texts, strict=True):
-                ids = b"".join(map(known.__getitem__, words)) + end
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                ids = encoder.text_ids(text or "") + end
                 total = len(ids) // 4
                 for a, b in pairwise([*range(0, total, capacity), total]):
                     rows.append((doc_id, a, b - a, ids[4 * a:4 * b], total, part, seen[b - a]))

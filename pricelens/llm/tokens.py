@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
+import unicodedata
 from array import array
 
+import regex
+
 #: The split pattern that the vocabulary files are made for.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space starts a token where no other white space touches it.
@@ -54,3 +58,41 @@ class RunEncoder(dict):
     def text_ids(self, text: str) -> bytes:
         first, *rest = runs_of(text)
         return array("I", self.encode(first)).tobytes() + b"".join(map(self.__getitem__, rest))
+
+
+#: What the vocabulary with word ends takes as words; white space between them is dropped.
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+#: How its tokens spell bytes: printable characters stand for themselves, the others for 256 and on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+
+
+class WordEndEncoder:
+    """Token ids by a tokenizer file whose tokens mark the ends of lower-case words.
+
+    The file's merges are in the order of their tokens, so the tokens are ranks once their mark is a
+    byte, which is several times faster.  Texts that hold that byte or characters beyond extended Latin, whose kinds and
+    lower case libraries disagree on, are left to the tokenizers library.  Names of special tokens are ordinary text.
+    """
+
+    END, MARK = "\0", "</w>"
+    USUAL = re.compile("[\x01-\u024f]*")
+
+    def __init__(self, tokenizer: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_str(tokenizer)
+        self.library.encode_special_tokens = True
+        spelled = {chr(b): b for b in PRINTABLE} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
+        content = json.loads(tokenizer)
+        special = {token["content"] for token in content["added_tokens"]}
+        ranks = {bytes(map(spelled.__getitem__, token.removesuffix(self.MARK))) + self.END.encode() * token.endswith(self.MARK): rank
+                 for token, rank in content["model"]["vocab"].items() if token not in special}
+        self.encode = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def text_ids(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        if not self.USUAL.fullmatch(text):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+        words = WORD.findall(unicodedata.normalize("NFC", text).lower())
+        return array("I", self.encode("".join([word + self.END for word in words]))).tobytes()

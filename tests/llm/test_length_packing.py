@@ -10,9 +10,9 @@ import pytest
 
 from pricelens.llm import length_packing
 from pricelens.llm.common import stage
-from pricelens.llm.tokens import read_vocabulary
+from pricelens.llm.tokens import WordEndEncoder, read_vocabulary
 
-TEXTS = ["", None, " ", "It's a TEST of\x1cwords", "<|endoftext|> ends", "É é ΑΣ ΑΣ. ß", "a b " * 400, "🙂", "same", "same"]
+TEXTS = ["", None, " ", "It's a TEST of\x1cwords", "<|endoftext|> ends", "É é ΑΣ ΑΣ. ß", "a b " * 400, "🙂", "a\0b \0", "same", "same"]
 
 
 @pytest.mark.parametrize("capacity", [64, 2048])
@@ -52,6 +52,17 @@ def test_pieces_are_the_tokenizers_ids_and_fill_sequences_without_gaps(spark):
     assert places[-1][0] + 1 <= -(-sum(n for *_, n in places) // 64) + 1
 
 
+def test_word_end_ids_equal_the_library_on_random_words():
+    content = read_vocabulary("word_bpe_49k.json").decode()
+    encoder = WordEndEncoder(content)
+    parts = [token.replace("</w>", "") for token in list(encoder.library.get_vocab()) if token.isascii()]
+    rng = random.Random(1)
+    texts = [" ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(200)) for _ in range(300)]
+    texts += ["".join(chr(rng.randint(1, 0x24f)) for _ in range(200)) for _ in range(3000)] + ["".join(chr(rng.randint(1, 0x2fff)) for _ in range(200)) for _ in range(300)] + ["x" * 30_000, "ab1, " * 9_000, "İSTANBUL ΌΣΟΣ e\u0301"]
+    for text in texts:
+        assert np.frombuffer(encoder.text_ids(text), "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids, text[:99]
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     pieces = stage(length_packing.word_pieces(docs, read_vocabulary("word_bpe_49k.json").decode()), "pieces")
