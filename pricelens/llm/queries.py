@@ -71,7 +71,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_texts(docs: DataFrame) -> DataFrame:
     """The token ids of each piece of each document and their place in training sequences of 1024 tokens."""
-    return packing.pack(stage(packing.tokenized_pieces(docs, read_vocabulary("byte_bpe_50k.tiktoken")), "pieces"))
+    return packing.pack(stage(packing.tokenized_pieces(docs, read_vocabulary("byte_bpe_50k.tiktoken")), "pieces", "zstd"))
 
 
 def documents_packed_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
