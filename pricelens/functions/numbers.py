@@ -37,3 +37,9 @@ def mean_decimal(c: Column, scale: int = 3) -> Column:
 def mean_of(total: Column, count: Column, scale: int = 3) -> Column:
     """``total / count`` rounded half-up once; a wide total would leave the division too few decimals."""
     return F.round(total.cast("decimal(24,4)") / count, scale).cast(schemas.AVG_PRICE)
+
+
+def is_json_number(value: Column) -> Column:
+    """True when a JSON value, given as a variant, is a number; false for text and null."""
+    return F.coalesce(F.schema_of_variant(value).rlike("INT|DECIMAL|DOUBLE|FLOAT") &
+                      ~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), F.lit(False))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import audit, history, metrics, pairs, quotes, rates
+from pricelens.operators import audit, history, levels, metrics, pairs, quotes, rates
 from pricelens.sources import tables
 
 
@@ -185,3 +185,15 @@ def gap_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_freshness(spark: SparkSession, tables_dir: str, as_of=None, max_age_minutes: int = 60) -> DataFrame:
     return pairs.snapshot_freshness(tables.quotes(spark, tables_dir), as_of, max_age_minutes)
+
+
+def gap_backtest(spark: SparkSession, tables_dir: str, hold_minutes: int = 24 * 60) -> DataFrame:
+    return levels.gap_backtest(tables.quotes(spark, tables_dir), hold_minutes)
+
+
+def currency_slips(spark: SparkSession, tables_dir: str, factor: float = 5) -> DataFrame:
+    return levels.currency_slips(tables.quotes(spark, tables_dir), factor)
+
+
+def market_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return levels.market_price_index(tables.quotes(spark, tables_dir))

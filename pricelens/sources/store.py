@@ -39,6 +39,14 @@ class Store:
     def loaded_pages(self) -> str:
         return f"{self.root}/loaded_pages"
 
+    @property
+    def waiting_pages(self) -> str:
+        return f"{self.root}/waiting_pages"
+
+    @property
+    def paired_snapshots(self) -> str:
+        return f"{self.root}/paired_snapshots"
+
     @property
     def landed_pages(self) -> str:
         return f"{self.root}/landed_pages"
