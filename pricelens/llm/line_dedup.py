@@ -1,10 +1,11 @@
 """Removal of passages that earlier documents already hold, word by word across lines.
 
-Of every window of half a passage's words, the place with the smallest word hash is selected; the
-hash of the words from there on is a fingerprint.  Two copies of a passage select the same place, so
+Words whose hash divides by a small number are selected, and where there is none in half a passage the word with the
+smallest hash; the hash of the words from there on is a fingerprint.  Two copies of a passage select the same places, so
 only passages around repeated fingerprints are looked at closely: each run of exactly the wanted number of
 words is joined with its first copy, and later ones are deleted.  Overlapping runs join up to
-the whole repeated passage, wherever in a line it starts or ends.
+the whole repeated passage, wherever in a line it starts or ends.  Texts that are copies as a whole need none of this: only
+the first one takes part.
 """
 
 from __future__ import annotations
@@ -27,20 +28,37 @@ def text_words(text: Column) -> Column:
     return F.filter(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ", -1), lambda x: x != "")
 
 
+#: One word in so many is selected, about.
+SPACING = 12
+
+
+def hashed_words(text: Column) -> Column:
+    return F.transform(text_words(text), lambda x: F.xxhash64(x))
+
+
+def selected_places(hashes: Column, size: int, places: int) -> Column:
+    """Numbers of words that start a fingerprint of ``size`` words: at least one of any ``places`` in a row."""
+    last = F.size(hashes) - size
+    marks = F.filter(F.transform(hashes, lambda x, i: F.when((x % SPACING == 0) & (i <= last), i)), lambda i: i.isNotNull())
+    # The hash stands above the place in one number, so the smallest names its place; the first of equals wins.
+    ranked = F.transform(hashes, lambda x, i: x.bitwiseAND(F.lit(-(1 << 32))) + i)
+
+    def between(a: Column, b: Column, ranked: Column) -> Column:
+        smallest = F.transform(F.sequence(a + 1, b - places), lambda i: F.array_min(F.slice(ranked, i + 1, places)))
+        return F.when(b - a > places, F.transform(F.array_distinct(smallest), lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")))
+
+    ends = F.concat(F.array(F.lit(-1)), marks, F.array(last + 1))
+    rest = bind(ends, lambda e: bind(ranked, lambda r: F.flatten(F.filter(F.transform(
+        F.sequence(F.lit(1), F.size(e) - 1), lambda j: between(F.get(e, j - 1), F.get(e, j), r)), lambda x: x.isNotNull()))))
+    return F.concat(marks, rest)
+
+
 def fingerprints(text: Column, min_words: int) -> Column:
     """Place ``at`` and hash ``print`` of the selected words; each run of ``min_words`` holds one as a whole."""
     size = (min_words + 1) // 2
-    places = min_words - size + 1
-
-    def selected(words: Column) -> Column:
-        # The hash stands above the place in one number, so the smallest names its place; the first of equals wins.
-        ranked = F.transform(words, lambda x, i: F.shiftleft(F.hash(x).cast("bigint"), 32) + i)
-        smallest = bind(ranked, lambda r: F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.size(r) - (min_words - 1)), lambda i: F.array_min(F.slice(r, i, places)))))
-        return F.transform(smallest, lambda x: bind(x.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"), lambda at: F.struct(
-            at.alias("at"), F.xxhash64(F.slice(words, at + 1, size)).alias("print"))))
-
-    return bind(text_words(text), lambda words: F.when(F.size(words) >= min_words, selected(words)))
+    return bind(hashed_words(text), lambda words: F.when(F.size(words) >= min_words, F.transform(
+        selected_places(words, size, min_words - size + 1),
+        lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, size)).alias("print")))))
 
 
 def runs_around(text: Column, at: Column, min_words: int) -> Column:
@@ -48,7 +66,7 @@ def runs_around(text: Column, at: Column, min_words: int) -> Column:
     before = min_words - (min_words + 1) // 2
     near = lambda words: F.array_distinct(F.flatten(F.transform(at, lambda p: F.sequence(
         F.greatest(p - before, F.lit(0)), F.least(p, F.size(words) - min_words)))))
-    return bind(text_words(text), lambda words: F.transform(near(words), lambda i: F.struct(
+    return bind(hashed_words(text), lambda words: F.transform(near(words), lambda i: F.struct(
         i.alias("at"), F.xxhash64(F.slice(words, i + 1, min_words)).alias("run"))))
 
 
@@ -100,19 +118,26 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     # The documents' own columns stay in one, so that none clashes with a name used here.
     whole = docs.select(F.struct("*").alias("doc"), F.struct(F.col("doc_id"), F.xxhash64("text").alias("t")).alias("key"))
     text = F.col("doc.text")
-    found = stage(whole.select("key", F.explode(fingerprints(text, min_words)).alias("x")).select("key", "x.*"), "prints")
-    repeated = found.groupBy("print").count().where("count > 1").select("print")
+    # Aggregates are written before they are joined: the planner sees their size and can split a hot key's rows.
+    copied = stage(whole.select("key").distinct().groupBy("key.t").agg(F.min("key").alias("original"), F.count("*").alias("n"))
+                   .where("n > 1").select("t", "original"), "copied")
+    whole = whole.join(copied, F.col("key.t") == F.col("t"), "left").select("doc", "key", F.coalesce(F.col("key") != F.col("original"), F.lit(False)).alias("copy"))
+    own = whole.where("not copy")
+    found = stage(own.select("key", F.explode(fingerprints(text, min_words)).alias("x")).select("key", "x.*"), "prints")
+    repeated = stage(found.groupBy("print").count().where("count > 1").select("print"), "repeated")
     near = found.join(repeated, "print").groupBy("key").agg(F.collect_set("at").alias("near"))
-    runs = stage(whole.select("key", text.alias("text")).join(near, "key")
+    runs = stage(own.select("key", text.alias("text")).join(near, "key")
                  .select("key", F.explode(runs_around(F.col("text"), F.col("near"), min_words)).alias("x")).select("key", "x.*"), "runs")
     place = F.struct("key", "at")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    first = stage(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first")
     # A run that overlaps its own first copy leaves that copy whole.
     begin = F.when(F.col("key") == F.col("first.key"), F.greatest("at", F.col("first.at") + min_words)).otherwise(F.col("at"))
     cut = (runs.join(first, "run").where(place != F.col("first"))
            .select("key", F.struct(begin.alias("a"), (F.col("at") + (min_words - 1)).alias("b")).alias("cut")).where("cut.a <= cut.b")
            .groupBy("key").agg(joined_up(F.array_sort(F.collect_set("cut"))).alias("cuts")))
-    joined = whole.join(cut, "key", "left").select("doc", F.when(F.col("cuts").isNotNull(), without_runs(text, F.col("cuts"))).alias("kept"))
+    rest = (F.when(F.col("copy") & (F.size(text_words(text)) >= min_words), F.lit(""))
+            .when(F.col("cuts").isNotNull(), without_runs(text, F.col("cuts"))))
+    joined = whole.join(cut, "key", "left").select("doc", rest.alias("kept"))
     count = lambda x: F.length(x) - F.length(F.replace(x, F.lit("\n"), F.lit(""))) + 1
     return joined.select(
         *[F.coalesce("kept", text).alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "lines_removed"],

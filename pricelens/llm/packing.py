@@ -8,6 +8,7 @@ only where none has room.  Rooms that are hard to fill are thus not piled up.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.llm.common import prepare
-from pricelens.llm.tokens import RunEncoder
+from pricelens.llm.tokens import bpe
 
 #: Pieces packed together. More would leave fewer sequences part-empty, a few for each group.
 GROUP_PIECES = 4000
@@ -35,12 +36,12 @@ def tokenized_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = 1024, e
     model = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = RunEncoder(model.value)
+        encode = bpe(model.value).encode_ordinary
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.text_ids(text or "") + end
+                ids = array("I", encode(text or "")).tobytes() + end
                 total = len(ids) // 4
                 bounds = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
                 rows += [(doc_id, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
