@@ -25,7 +25,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def text_words(text: Column) -> Column:
     """What stands between spaces and line breaks, without empty strings."""
-    return F.filter(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ", -1), lambda x: x != "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ", -1), "")
 
 
 #: One word in so many is selected, about.
@@ -39,18 +39,20 @@ def hashed_words(text: Column) -> Column:
 def selected_places(hashes: Column, size: int, places: int) -> Column:
     """Numbers of words that start a fingerprint of ``size`` words: at least one of any ``places`` in a row."""
     last = F.size(hashes) - size
-    marks = F.filter(F.transform(hashes, lambda x, i: F.when((x % SPACING == 0) & (i <= last), i)), lambda i: i.isNotNull())
+    place = lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
     # The hash stands above the place in one number, so the smallest names its place; the first of equals wins.
     ranked = F.transform(hashes, lambda x, i: x.bitwiseAND(F.lit(-(1 << 32))) + i)
+    marked = lambda ranked: F.filter(F.transform(F.filter(ranked, lambda x: F.shiftright(x, 32) % SPACING == 0), place), lambda i: i <= last)
 
     def between(a: Column, b: Column, ranked: Column) -> Column:
         smallest = F.transform(F.sequence(a + 1, b - places), lambda i: F.array_min(F.slice(ranked, i + 1, places)))
-        return F.when(b - a > places, F.transform(F.array_distinct(smallest), lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")))
+        return F.when(b - a > places, F.transform(F.array_distinct(smallest), place))
 
-    ends = F.concat(F.array(F.lit(-1)), marks, F.array(last + 1))
-    rest = bind(ends, lambda e: bind(ranked, lambda r: F.flatten(F.filter(F.transform(
-        F.sequence(F.lit(1), F.size(e) - 1), lambda j: between(F.get(e, j - 1), F.get(e, j), r)), lambda x: x.isNotNull()))))
-    return F.concat(marks, rest)
+    def with_rest(marks: Column, ranked: Column) -> Column:
+        return bind(F.concat(F.array(F.lit(-1)), marks, F.array(last + 1)), lambda e: F.concat(marks, F.flatten(F.filter(F.transform(
+            F.sequence(F.lit(1), F.size(e) - 1), lambda j: between(F.get(e, j - 1), F.get(e, j), ranked)), lambda x: x.isNotNull()))))
+
+    return bind(ranked, lambda r: bind(marked(r), lambda m: with_rest(m, r)))
 
 
 def fingerprints(text: Column, min_words: int) -> Column:
@@ -61,13 +63,24 @@ def fingerprints(text: Column, min_words: int) -> Column:
         lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, size)).alias("print")))))
 
 
+def doubled(hashes: Column, width: int, size: int) -> tuple[Column, int]:
+    """Hashes of as many words as a power of two up to ``size`` allows, each made from two of half the width."""
+    paired = lambda hashes, apart: bind(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + apart))))
+    while 2 * width <= size:
+        hashes = paired(hashes, width)
+        width *= 2
+    return hashes, width
+
+
 def runs_around(text: Column, at: Column, min_words: int) -> Column:
     """Place and hash of every run of ``min_words`` words that holds one of the fingerprints ``at``."""
     before = min_words - (min_words + 1) // 2
     near = lambda words: F.array_distinct(F.flatten(F.transform(at, lambda p: F.sequence(
         F.greatest(p - before, F.lit(0)), F.least(p, F.size(words) - min_words)))))
-    return bind(hashed_words(text), lambda words: F.transform(near(words), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice(words, i + 1, min_words)).alias("run"))))
+    # Two overlapping halves hold every word of a run.
+    halves, width = doubled(hashed_words(text), 1, min_words)
+    return bind(halves, lambda words: F.transform(near(words), lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.get(words, i), F.get(words, i + (min_words - width))).alias("run"))))
 
 
 def joined_up(runs: Column) -> Column:
@@ -125,16 +138,16 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     own = whole.where("not copy")
     found = stage(own.select("key", F.explode(fingerprints(text, min_words)).alias("x")).select("key", "x.*"), "prints")
     repeated = stage(found.groupBy("print").count().where("count > 1").select("print"), "repeated")
-    near = found.join(repeated, "print").groupBy("key").agg(F.collect_set("at").alias("near"))
+    near = stage(found.join(repeated, "print").groupBy("key").agg(F.collect_set("at").alias("near")), "near")
     runs = stage(own.select("key", text.alias("text")).join(near, "key")
                  .select("key", F.explode(runs_around(F.col("text"), F.col("near"), min_words)).alias("x")).select("key", "x.*"), "runs")
     place = F.struct("key", "at")
     first = stage(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first")
     # A run that overlaps its own first copy leaves that copy whole.
     begin = F.when(F.col("key") == F.col("first.key"), F.greatest("at", F.col("first.at") + min_words)).otherwise(F.col("at"))
-    cut = (runs.join(first, "run").where(place != F.col("first"))
-           .select("key", F.struct(begin.alias("a"), (F.col("at") + (min_words - 1)).alias("b")).alias("cut")).where("cut.a <= cut.b")
-           .groupBy("key").agg(joined_up(F.array_sort(F.collect_set("cut"))).alias("cuts")))
+    cut = stage(runs.join(first, "run").where(place != F.col("first"))
+                .select("key", F.struct(begin.alias("a"), (F.col("at") + (min_words - 1)).alias("b")).alias("cut")).where("cut.a <= cut.b")
+                .groupBy("key").agg(joined_up(F.array_sort(F.collect_set("cut"))).alias("cuts")), "cuts")
     rest = (F.when(F.col("copy") & (F.size(text_words(text)) >= min_words), F.lit(""))
             .when(F.col("cuts").isNotNull(), without_runs(text, F.col("cuts"))))
     joined = whole.join(cut, "key", "left").select("doc", rest.alias("kept"))
