@@ -138,8 +138,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     own = whole.where("not copy")
     found = stage(own.select("key", F.explode(fingerprints(text, min_words)).alias("x")).select("key", "x.*"), "prints")
     repeated = stage(found.groupBy("print").count().where("count > 1").select("print"), "repeated")
+    # Documents meet their places in a shuffle at every size of the corpus, so disk use grows in proportion.
     near = stage(found.join(repeated, "print").groupBy("key").agg(F.collect_set("at").alias("near")), "near")
-    runs = stage(own.select("key", text.alias("text")).join(near, "key")
+    runs = stage(own.select("key", text.alias("text")).join(near.hint("merge"), "key")
                  .select("key", F.explode(runs_around(F.col("text"), F.col("near"), min_words)).alias("x")).select("key", "x.*"), "runs")
     place = F.struct("key", "at")
     first = stage(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first")
@@ -150,7 +151,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 .groupBy("key").agg(joined_up(F.array_sort(F.collect_set("cut"))).alias("cuts")), "cuts")
     rest = (F.when(F.col("copy") & (F.size(text_words(text)) >= min_words), F.lit(""))
             .when(F.col("cuts").isNotNull(), without_runs(text, F.col("cuts"))))
-    joined = whole.join(cut, "key", "left").select("doc", rest.alias("kept"))
+    joined = whole.join(cut.hint("merge"), "key", "left").select("doc", rest.alias("kept"))
     count = lambda x: F.length(x) - F.length(F.replace(x, F.lit("\n"), F.lit(""))) + 1
     return joined.select(
         *[F.coalesce("kept", text).alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "lines_removed"],
