@@ -43,23 +43,6 @@ def runs_of(text: str) -> list[str]:
     return [first, *(run[1:] for run in rest)]
 
 
-class RunEncoder(dict):
-    """Token ids of runs as little-endian unsigned 32-bit integers; repeated runs are kept."""
-
-    def __init__(self, vocabulary: bytes, most_kept: int = 1_500_000):
-        self.encode, self.most_kept = bpe(vocabulary).encode_ordinary, most_kept
-
-    def __missing__(self, run: str) -> bytes:
-        if len(self) >= self.most_kept:
-            self.clear()
-        ids = self[run] = array("I", self.encode(" " + run)).tobytes()
-        return ids
-
-    def text_ids(self, text: str) -> bytes:
-        first, *rest = runs_of(text)
-        return array("I", self.encode(first)).tobytes() + b"".join(map(self.__getitem__, rest))
-
-
 #: What the vocabulary with word ends takes as words; white space between them is dropped.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: How its tokens spell bytes: printable characters stand for themselves, the others for 256 and on.
