@@ -1,15 +1,13 @@
 """Row-level quote operators: deduplication, stock and neighbours in time order.
 
-Skew.  One item can hold a large share of all quotes, so no operator here puts
-a whole ``(market, period, item_key)`` group into one task.  Ordered work is
-done in two levels instead:
+Skew.  One item can hold a large share of all quotes, even of one snapshot, so no
+operator here puts a whole ``(market, period, item_key)`` group or a whole snapshot of
+an item into one task.  Ordered work is done in two levels instead:
 
-* rows are clustered by *snapshot item* ``(market, period, item_key,
-  price_timestamp)``; a snapshot is one crawl round of one market, so its size
-  is bounded by the crawl's page cap, whatever the table size;
-* each snapshot item is summarised to one row (first and last value in
-  ``row_seq`` order), and the summaries, at most one per crawl round of a day,
-  are ordered per ``(market, period, item_key)``.
+* rows are clustered by *piece*: the rows of an item in one snapshot whose ``row_seq``
+  lies in the same range of ``PIECE_ROWS`` numbers, so a piece never holds more rows;
+* each piece is summarised to one row (first and last value in ``row_seq`` order), and
+  the summaries are ordered per ``(market, period, item_key)``.
 
 Aggregates over ``(market, period, item_key)`` then use Spark's partial
 aggregation, which combines a hot key on the map side before the shuffle.
@@ -17,13 +15,14 @@ aggregation, which combines a hot key on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelens import schemas
 
 DAY_GROUP = ["market", "period", "item_key"]
-SNAPSHOT_ITEM = ["market", "period", "item_key", "price_timestamp"]
+PIECE = [*DAY_GROUP, "price_timestamp", "_piece"]
+PIECE_ROWS = 100_000
 COPY_KEY = ["market", "price_timestamp", "row_seq"]
 
 
@@ -37,67 +36,45 @@ def distinct_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.distinct()
 
 
-def by_snapshot_item(quotes: DataFrame) -> DataFrame:
-    """Distinct quote rows hash-clustered by snapshot item.
+def by_piece(quotes: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Distinct quote rows with the number ``_piece`` of their ``row_seq`` range, hash-clustered by piece.
 
     Copies are removed first, by an aggregate that combines them on the map
     side, so even a row stored a huge number of times costs one row per map task
-    in the shuffle.  The distinct rows are then clustered by snapshot item; the
-    within-snapshot windows and aggregates reuse that clustering.  The key
-    columns are never null in the quote table; stating it keeps every branch
+    in the shuffle.  The windows and aggregates within a piece reuse its clustering.
+    The key columns are never null in the quote table; stating it keeps every branch
     built on these rows identical, so the planner reuses one shuffle for all.
     """
     keyed = quotes.where(F.col("market").isNotNull() & F.col("period").isNotNull()
                          & F.col("item_key").isNotNull() & F.col("price_timestamp").isNotNull())
-    return distinct_quotes(keyed).repartition(*SNAPSHOT_ITEM)
+    piece = F.coalesce(F.floor(F.col("row_seq") / piece_rows), F.lit(-1))
+    return distinct_quotes(keyed).withColumn("_piece", piece).repartition(*PIECE)
 
 
-def with_stock(rows: DataFrame, counted_markets=schemas.COUNTED_STOCK_MARKETS) -> DataFrame:
-    """Add ``stock``: reported ``market_cup``, or for counted markets the item's listings in the snapshot."""
-    listings = F.count(F.lit(1)).over(Window.partitionBy(*SNAPSHOT_ITEM))
-    return rows.withColumn(
-        "stock",
-        F.when(F.col("market").isin(list(counted_markets)), listings.cast("int"))
-        .otherwise(F.col("market_cup")))
+def _in_piece() -> WindowSpec:
+    return Window.partitionBy(*PIECE).orderBy("row_seq")
 
 
-def with_neighbours(rows: DataFrame, value: str, default_next: Column | None = None) -> DataFrame:
-    """Add ``prev_<value>`` and ``next_<value>``: the value of the previous and next row of the
-    same ``(market, period, item_key)`` in ``(price_timestamp, row_seq)`` order.
+def _across_pieces() -> WindowSpec:
+    return Window.partitionBy(*DAY_GROUP).orderBy("price_timestamp", "_piece")
 
-    ``rows`` must be distinct and clustered by snapshot item (see ``by_snapshot_item``).
-    ``next_<value>`` of the group's last row is ``default_next`` (null when not given);
-    ``prev_<value>`` of the first row is null.
+
+def _counted(counted_markets) -> Column:
+    return F.col("market").isin(list(counted_markets))
+
+
+def with_end_stock(pieces: DataFrame, counted_markets=schemas.COUNTED_STOCK_MARKETS) -> DataFrame:
+    """Turn the reported stock at both ends of each piece into the item's stock.
+
+    In counted markets that is the number of the item's listings in the snapshot
+    (``_listings``), summed here over the snapshot's pieces.
     """
-    in_snap = Window.partitionBy(*SNAPSHOT_ITEM).orderBy("row_seq")
-    rows = (rows
-            .withColumn("_in_next", F.lead(value).over(in_snap))
-            .withColumn("_has_next", F.lead("row_seq").over(in_snap).isNotNull())
-            .withColumn("_in_prev", F.lag(value).over(in_snap))
-            .withColumn("_has_prev", F.lag("row_seq").over(in_snap).isNotNull()))
-
-    # One row per snapshot item: the values at its two ends.
-    ends = rows.groupBy(*SNAPSHOT_ITEM).agg(
-        F.min_by(value, "row_seq").alias("_first"),
-        F.max_by(value, "row_seq").alias("_last"))
-    across = Window.partitionBy(*DAY_GROUP).orderBy("price_timestamp")
-    ends = (ends
-            .withColumn("_snap_next", F.lead("_first").over(across))
-            .withColumn("_snap_has_next", F.lead("price_timestamp").over(across).isNotNull())
-            .withColumn("_snap_prev", F.lag("_last").over(across))
-            .drop("_first", "_last"))
-
-    fallback_next = default_next if default_next is not None else F.lit(None)
-    joined = rows.join(ends, SNAPSHOT_ITEM, "inner")
-    return (joined
-            .withColumn(f"next_{value}",
-                        F.when(F.col("_has_next"), F.col("_in_next"))
-                        .when(F.col("_snap_has_next"), F.col("_snap_next"))
-                        .otherwise(fallback_next))
-            .withColumn(f"prev_{value}",
-                        F.when(F.col("_has_prev"), F.col("_in_prev")).otherwise(F.col("_snap_prev")))
-            .drop("_in_next", "_has_next", "_in_prev", "_has_prev", "_snap_next",
-                  "_snap_has_next", "_snap_prev"))
+    same_snapshot = (Window.partitionBy(*DAY_GROUP).orderBy("price_timestamp")
+                     .rangeBetween(Window.currentRow, Window.currentRow))
+    counted = _counted(counted_markets)
+    return (pieces.withColumn("_listings", F.sum("_rows").over(same_snapshot).cast("int"))
+            .withColumn("_first", F.when(counted, F.col("_listings")).otherwise(F.col("_first")))
+            .withColumn("_last", F.when(counted, F.col("_listings")).otherwise(F.col("_last"))))
 
 
 def clamp_at_zero(c: Column) -> Column:
@@ -105,57 +82,71 @@ def clamp_at_zero(c: Column) -> Column:
     return F.when(c < 0, F.lit(0)).otherwise(c)
 
 
-def stock_changes(quotes: DataFrame) -> DataFrame:
+def stock_changes(quotes: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Every distinct quote row with its stock, the next row's stock that day (0 after the
     last row), the change and the clamped fall ``sold``."""
-    rows = with_stock(by_snapshot_item(quotes))
-    rows = with_neighbours(rows, "stock", default_next=F.lit(0))
-    change = (F.col("stock").cast("bigint") - F.col("next_stock").cast("bigint"))
-    return (rows
+    rows = (by_piece(quotes, piece_rows)
+            .withColumn("_in_next", F.lead("market_cup").over(_in_piece()))
+            .withColumn("_has_next", F.lead("row_seq").over(_in_piece()).isNotNull()))
+    ends = with_end_stock(rows.groupBy(*PIECE).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min_by("market_cup", "row_seq").alias("_first"), F.max_by("market_cup", "row_seq").alias("_last")))
+    later = F.lead("price_timestamp").over(_across_pieces()).isNotNull()
+    ends = ends.select(*PIECE, "_listings", F.when(later, F.lead("_first").over(_across_pieces()))
+                       .otherwise(F.lit(0)).alias("_after"))
+    counted = _counted(schemas.COUNTED_STOCK_MARKETS)
+    stock = F.when(counted, F.col("_listings")).otherwise(F.col("market_cup"))
+    in_next = F.when(counted, F.col("_listings")).otherwise(F.col("_in_next"))
+    change = F.col("stock").cast("bigint") - F.col("next_stock").cast("bigint")
+    return (rows.join(ends, PIECE, "inner")
+            .withColumn("stock", stock.cast("int"))
+            .withColumn("next_stock", F.when(F.col("_has_next"), in_next).otherwise(F.col("_after")).cast("int"))
             .withColumn("change", change)
             .withColumn("sold", clamp_at_zero(F.col("change")).cast("bigint"))
             .select("market", "period", "item_key", "price_timestamp", "row_seq",
-                    F.col("stock").cast("int").alias("stock"),
-                    F.col("next_stock").cast("int").alias("next_stock"), "change", "sold"))
+                    "stock", "next_stock", "change", "sold"))
 
 
-def snapshot_summaries(quotes: DataFrame, counted_markets=schemas.COUNTED_STOCK_MARKETS) -> DataFrame:
-    """One row per snapshot item with everything the daily metrics need from its rows.
+def snapshot_summaries(quotes: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """One row per piece of a snapshot with everything the daily metrics need from its rows.
 
-    Within a snapshot, rows are ordered by ``row_seq``; the falls in stock between
-    them are summed here (``_inner_sum`` over ``_inner_terms`` non-null terms),
-    and the stock at both ends is kept for the comparison with the neighbouring
-    snapshots.  Price sums and the count, mean and sum of squared deviations of
-    ln(price) let the day-level aggregate combine snapshots exactly (Chan et al.'s
-    pairwise variance update).
+    Rows are ordered by ``row_seq``; the falls in reported stock between them are summed
+    here (``_inner_sum`` over ``_inner_terms`` non-null terms), and the reported stock at
+    both ends is kept for the comparison with the neighbouring pieces.  Price sums and the
+    count, mean and sum of squared deviations of ln(price) let the day-level aggregate
+    combine pieces exactly (Chan et al.'s pairwise variance update).  A summary depends on
+    the rows of its own snapshot alone, so it can be stored and used again.
     """
-    rows = with_stock(by_snapshot_item(quotes), counted_markets)
-    in_snap = Window.partitionBy(*SNAPSHOT_ITEM).orderBy("row_seq")
-    has_next = F.lead("row_seq").over(in_snap).isNotNull()
-    inner = F.when(has_next, clamp_at_zero(F.col("stock").cast("bigint")
-                                           - F.lead("stock").over(in_snap).cast("bigint")))
+    has_next = F.lead("row_seq").over(_in_piece()).isNotNull()
+    inner = F.when(has_next, clamp_at_zero(F.col("market_cup").cast("bigint")
+                                           - F.lead("market_cup").over(_in_piece()).cast("bigint")))
     log_price = F.when(F.col("price") > 0, F.ln(F.col("price").cast("double")))
-    rows = rows.withColumn("_inner", inner).withColumn("_lp", log_price)
-    return rows.groupBy(*SNAPSHOT_ITEM).agg(
+    rows = by_piece(quotes, piece_rows).withColumn("_inner", inner).withColumn("_lp", log_price)
+    return rows.groupBy(*PIECE).agg(
         F.sum("price").alias("_sum_price"), F.count("price").alias("_n_price"),
         F.count(F.lit(1)).alias("_rows"),
         F.count("_lp").alias("_n_lp"), F.avg("_lp").alias("_mean_lp"),
         (F.var_pop("_lp") * F.count("_lp")).alias("_m2_lp"),
         F.sum("_inner").alias("_inner_sum"), F.count("_inner").alias("_inner_terms"),
-        F.min_by("stock", "row_seq").alias("_first"), F.max_by("stock", "row_seq").alias("_last"))
-
-
-def with_crossing_terms(snaps: DataFrame, include_closing_stock: bool = True) -> DataFrame:
-    """Add ``_cross``: the fall from a snapshot's last stock to the next snapshot's first stock
-    that day (to 0 after the day's last snapshot when the closing stock counts as sold), and
-    ``_dev``: the snapshot's squared deviations of ln(price) around the day's mean."""
-    across = Window.partitionBy(*DAY_GROUP).orderBy("price_timestamp")
-    has_next = F.lead("price_timestamp").over(across).isNotNull()
-    to_next = clamp_at_zero(F.col("_last").cast("bigint") - F.lead("_first").over(across).cast("bigint"))
+        F.min_by("market_cup", "row_seq").alias("_first"), F.max_by("market_cup", "row_seq").alias("_last"))
+
+
+def with_crossing_terms(summaries: DataFrame, include_closing_stock: bool = True,
+                        counted_markets=schemas.COUNTED_STOCK_MARKETS) -> DataFrame:
+    """Add ``_cross``: the fall from a piece's last stock to the next piece's first stock
+    that day (to 0 after the day's last piece when the closing stock counts as sold), and
+    ``_dev``: the piece's squared deviations of ln(price) around the day's mean."""
+    counted = _counted(counted_markets)
+    # Counted stock is the same in every row of a snapshot, so nothing falls within it.
+    pieces = (with_end_stock(summaries, counted_markets)
+              .withColumn("_inner_sum", F.when(counted, F.lit(0)).otherwise(F.col("_inner_sum")))
+              .withColumn("_inner_terms", F.when(counted, F.col("_rows") - 1).otherwise(F.col("_inner_terms"))))
+    has_next = F.lead("price_timestamp").over(_across_pieces()).isNotNull()
+    to_next = clamp_at_zero(F.col("_last").cast("bigint") - F.lead("_first").over(_across_pieces()).cast("bigint"))
     closing = clamp_at_zero(F.col("_last").cast("bigint")) if include_closing_stock else F.lit(None)
     day = Window.partitionBy(*DAY_GROUP)
     day_mean = F.sum(F.col("_n_lp") * F.col("_mean_lp")).over(day) / F.sum("_n_lp").over(day)
-    return (snaps.withColumn("_cross", F.when(has_next, to_next).otherwise(closing))
+    return (pieces.withColumn("_cross", F.when(has_next, to_next).otherwise(closing))
             .withColumn("_dev", F.col("_m2_lp") + F.col("_n_lp") * F.pow(F.col("_mean_lp") - day_mean, 2)))
 
 
@@ -166,17 +157,17 @@ def units_from_snapshots() -> Column:
     return F.when(terms > 0, total).cast("bigint")
 
 
-def units_sold(quotes: DataFrame, include_closing_stock: bool = True) -> DataFrame:
+def units_sold(quotes: DataFrame, include_closing_stock: bool = True, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Units sold per item, market and day: the sum of falls in stock between consecutive rows.
 
     With ``include_closing_stock`` the last row is compared with 0, so the closing stock counts
     as sold (10, 7, 9, 4 gives 12); without it only falls between rows count (gives 8).
     A null stock voids both adjacent terms; all-null gives null.
     """
-    snaps = with_crossing_terms(snapshot_summaries(quotes), include_closing_stock)
-    return (snaps.groupBy(*DAY_GROUP)
+    pieces = with_crossing_terms(snapshot_summaries(quotes, piece_rows), include_closing_stock)
+    return (pieces.groupBy(*DAY_GROUP)
             .agg(units_from_snapshots().alias("units_sold"),
-                 F.max_by("_last", "price_timestamp").cast("int").alias("closing_stock")))
+                 F.max_by("_last", F.struct("price_timestamp", "_piece")).cast("int").alias("closing_stock")))
 
 
 def snapshot_listing_counts(quotes: DataFrame) -> DataFrame:
@@ -195,11 +186,16 @@ def snapshot_price_range(quotes: DataFrame) -> DataFrame:
                  F.min("price").alias("min_price"), F.max("price").alias("max_price")))
 
 
-def log_returns(quotes: DataFrame) -> DataFrame:
+def log_returns(quotes: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Log price and the change from the previous positive-price row of the same item, market
     and day; null for the group's first row."""
-    positive = quotes.where(F.col("price") > 0)
-    rows = by_snapshot_item(positive).withColumn("log_price", F.ln(F.col("price").cast("double")))
-    rows = with_neighbours(rows, "log_price")
-    return rows.select("market", "period", "item_key", "price_timestamp", "row_seq", "log_price",
-                       (F.col("log_price") - F.col("prev_log_price")).alias("log_return"))
+    rows = (by_piece(quotes.where(F.col("price") > 0), piece_rows)
+            .withColumn("log_price", F.ln(F.col("price").cast("double")))
+            .withColumn("_in_prev", F.lag("log_price").over(_in_piece())))
+    ends = rows.groupBy(*PIECE).agg(F.max_by("log_price", "row_seq").alias("_last"))
+    ends = ends.select(*PIECE, F.lag("_last").over(_across_pieces()).alias("_before"))
+    # Log prices are never null here, so only the first row of a piece has none before it.
+    previous = F.coalesce(F.col("_in_prev"), F.col("_before"))
+    return rows.join(ends, PIECE, "inner").select(
+        "market", "period", "item_key", "price_timestamp", "row_seq", "log_price",
+        (F.col("log_price") - previous).alias("log_return"))

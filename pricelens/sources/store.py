@@ -55,6 +55,10 @@ class Store:
     def pair_log(self) -> str:
         return f"{self.root}/pair_log"
 
+    @property
+    def summaries(self) -> str:
+        return f"{self.root}/summaries"
+
     @property
     def history(self) -> str:
         return f"{self.root}/history"
