@@ -26,9 +26,9 @@ def language_dictionaries(docs: DataFrame, docs_per_language: int = 200,
                           dictionary_bytes: int = 100_000) -> dict[str, bytes]:
     """Raw-content dictionaries from the columns ``text`` and ``lang``.
 
-    About ``docs_per_language`` different texts of each language are read, and the first
-    ``dictionary_bytes`` of their joined text kept: the only bounds, and they hold for training
-    alone.  Rows without language or text teach nothing.
+    About ``docs_per_language`` different texts of each language are read.  One gives at most a tenth
+    of a dictionary, in pieces from its whole length, and the first ``dictionary_bytes`` of the joined
+    pieces are kept: the only bounds, and they hold for training alone.  Rows without language or text teach nothing.
     """
     usable = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
     # Copies count once: the sample is drawn by text, so they would only make its share too small.
@@ -39,10 +39,13 @@ def language_dictionaries(docs: DataFrame, docs_per_language: int = 200,
         picked = part if picked is None else picked.unionByName(part)
     if picked is None:
         return {}
-    # One document gives at most a tenth of a dictionary, so a few long ones don't fill it.
-    share = dictionary_bytes // 10
+    # So a few long documents don't fill a dictionary.
+    pieces, size = 10, dictionary_bytes // 100
+    spread = [F.col("text").substr(F.floor((F.length("text") - size) * i / (pieces - 1)).cast("int") + 1, F.lit(size))
+              for i in range(pieces)]
+    excerpt = F.when(F.length("text") <= pieces * size, F.col("text")).otherwise(F.concat_ws("\n", *spread))
     texts: dict[str, list[str]] = {lang: [] for lang in counts}
-    for row in picked.select("lang", F.substring("text", 1, share).alias("text")).distinct().collect():
+    for row in picked.select("lang", excerpt.alias("text")).distinct().collect():
         texts[row["lang"]].append(row["text"].lower())
     return {lang: "\n".join(sorted(t, key=hash_order)).encode()[:dictionary_bytes]
             for lang, t in sorted(texts.items()) if t}

@@ -1,7 +1,7 @@
 """Personal data: fixed patterns, and a skip-chain conditional random field that adds to them.
 
 Tokens with a digit or an at sign are the nodes of a graph.  Neighbouring tokens are linked, and so
-are repetitions of a token anywhere in the document, so what is clear in one place decides the
+are equal or similar tokens anywhere in the document, so what is clear in one place decides the
 others.  Labels follow from loopy message passing over all documents of a batch at once.
 """
 
@@ -20,6 +20,9 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: The first two patterns where nothing before them could belong to them.
+EMAIL_START = re.compile(rf"(?<![A-Za-z0-9._%+-]){EMAIL.pattern}")
+IP_START = re.compile(rf"(?<![0-9]){IP.pattern}")
 SIGN = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"\S+")
 EDGES = ".,;:!?\"'|<>[]{}"
@@ -41,15 +44,27 @@ def is_ip(text: str) -> bool:
     return all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in text.split("."))
 
 
-CHECKS = ((EMAIL, "@", lambda t: True), (IP, ".", is_ip),
-          (CARD, "", lambda t: 13 <= len(d := digits_of(t)) <= 19 and luhn(d)),
-          (PHONE, "+", lambda t: 9 <= len(digits_of(t)) <= 15))
+CHECKS = ((EMAIL, EMAIL_START, "@", lambda t: True), (IP, IP_START, ".", is_ip),
+          (CARD, CARD, "", lambda t: 13 <= len(d := digits_of(t)) <= 19 and luhn(d)),
+          (PHONE, PHONE, "+", lambda t: 9 <= len(digits_of(t)) <= 15))
+
+
+def matches(pattern: re.Pattern, start: re.Pattern, text: str) -> Iterator[re.Match]:
+    """The matches of ``pattern.finditer``, in time that grows with the text alone.
+
+    A leftmost match starts where a run of its first characters does, or where the last match ended;
+    trying every other place of a long run would take the square of its length.
+    """
+    found = start.search(text)
+    while found:
+        yield found
+        found = pattern.match(text, found.end()) or start.search(text, found.end())
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """``kind, start, end`` of the leftmost matches of each pattern that pass its check."""
-    return [(kind, m.start(), m.end()) for kind, (pattern, sign, check) in enumerate(CHECKS) if sign in text
-            for m in pattern.finditer(text) if check(m[0])]
+    return [(kind, m.start(), m.end()) for kind, (pattern, start, sign, check) in enumerate(CHECKS)
+            if sign in text for m in matches(pattern, start, text) if check(m[0])]
 
 
 def tokens(text: str) -> list[tuple[int, int, str]]:
@@ -73,8 +88,14 @@ def features(token: str) -> list[float]:
             "-" in token, any(c.isalpha() for c in token)]
 
 
+def likeness(token: str) -> str:
+    """What similar tokens share: the last nine digits of a long number, else the token without punctuation of numbers."""
+    plain = re.sub(r"[ ().+-]", "", token.lower())
+    return plain[-9:] if plain.isdigit() else plain
+
+
 def graph(texts: list[str]) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-    """Nodes ``text number, start, end, token``, their features, and links of neighbours and of repetitions."""
+    """Nodes ``text number, start, end, token``, their features, and links of neighbours and of similar tokens."""
     nodes, chain, skip = [], [], []
     for number, text in enumerate(texts):
         if not SIGN.search(text):
@@ -86,7 +107,7 @@ def graph(texts: list[str]) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
             # Only a space or two between them: parts of one number, perhaps.
             if before is not None and start - nodes[before][2] <= 2:
                 chain.append((before, place))
-            same = re.sub(r"[ ().-]", "", token.lower())
+            same = likeness(token)
             if same in last:
                 skip.append((last[same], place))
             last[same] = before = place
@@ -103,14 +124,30 @@ def train_personal_data(docs: DataFrame) -> dict | None:
     """Fit the field on the ``text`` of rows that the caller has bounded; the patterns label their tokens.
 
     Each kind of potential is fitted by itself: the tokens' by logistic regression, the links' by how much
-    more often two labels meet than by chance.  Without a token there is no model (None).
+    more often two labels meet than by chance.  The executors read the texts; only the features, labels and
+    links of their tokens reach Spark's driver.  Without a token there is no model (None).
     """
-    texts = sorted(r["text"] for r in docs.where(F.col("text").rlike("[0-9@]")).select("text").collect())
-    nodes, x, chain, skip = graph(texts)
-    if not nodes:
+
+    @F.pandas_udf("x binary, labels binary, chain binary, skip binary")
+    def labelled(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in texts:
+            nodes, x, chain, skip = graph([text])
+            spans = base_spans(text)
+            labels = [next((k + 1 for k, a, b in spans if a <= start and end <= b), 0) for _, start, end, _ in nodes]
+            out.append((x.astype(np.uint8).tobytes(), np.array(labels, np.uint8).tobytes(), chain.tobytes(), skip.tobytes()))
+        return pd.DataFrame(out, columns=["x", "labels", "chain", "skip"])
+
+    # The order of the rows must not depend on which task ended first.
+    rows = sorted(tuple(map(bytes, r["t"])) for r in
+                  docs.where(F.col("text").rlike("[0-9@]")).select(labelled("text").alias("t")).collect())
+    labels = np.frombuffer(b"".join(r[1] for r in rows), np.uint8)
+    if not len(labels):
         return None
-    spans = [base_spans(t) for t in texts]
-    labels = np.array([next((k + 1 for k, a, b in spans[n] if a <= start and end <= b), 0) for n, start, end, _ in nodes])
+    x = np.frombuffer(b"".join(r[0] for r in rows), np.uint8).reshape(len(labels), -1).astype(float)
+    before = np.cumsum([0, *(len(r[1]) for r in rows)])
+    chain, skip = (np.vstack([np.frombuffer(r[part], np.int64).reshape(-1, 2) + n for r, n in zip(rows, before[:-1], strict=True)])
+                   for part in (2, 3))
     wanted, weights = np.eye(len(KINDS) + 1)[labels], np.zeros((x.shape[1], len(KINDS) + 1))
     for _ in range(500):
         weights += 2 * (x.T @ (wanted - softmax(x @ weights)) / len(x) - 1e-4 * weights)
@@ -121,13 +158,17 @@ def train_personal_data(docs: DataFrame) -> dict | None:
         np.add.at(together, (labels[links[:, 0]], labels[links[:, 1]]), 1)
         return np.clip(np.log(together / together.sum() / np.outer(share, share)), -2, 2)
 
-    # Repetitions agree whichever comes first.
+    # Similar tokens agree whichever comes first.
     same = table(np.vstack([skip, skip[:, ::-1]]))
     return {"weights": weights, "chain": table(chain), "skip": same}
 
 
-def marginals(x: np.ndarray, chain: np.ndarray, skip: np.ndarray, model: dict, rounds: int = 10) -> np.ndarray:
-    """The probability of each label for each node, by loopy message passing."""
+def marginals(x: np.ndarray, chain: np.ndarray, skip: np.ndarray, model: dict, tolerance: float = 1e-3,
+              rounds: int = 500) -> np.ndarray:
+    """The probability of each label for each node, by loopy message passing.
+
+    Messages pass until none changes by ``tolerance``; ``rounds`` only ends an exchange that would swing for ever.
+    """
     own = x @ model["weights"]
     links = np.vstack([chain, skip])
     if not len(links):
@@ -138,13 +179,21 @@ def marginals(x: np.ndarray, chain: np.ndarray, skip: np.ndarray, model: dict, r
     tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
     back = np.roll(np.arange(len(source)), len(links))
     sent = np.zeros((len(source), own.shape[1]))
+    total, live = own.copy(), np.arange(len(source))
     for _ in range(rounds):
-        total = own.copy()
-        np.add.at(total, target, sent)
-        new = np.logaddexp.reduce((total[source] - sent[back])[:, :, None] + tables, axis=1)
-        sent = 0.5 * sent + 0.5 * (new - new.max(1, keepdims=True))
-    total = own.copy()
-    np.add.at(total, target, sent)
+        new = np.logaddexp.reduce((total[source[live]] - sent[back[live]])[:, :, None] + tables[live], axis=1)
+        step = 0.5 * (new - new.max(1, keepdims=True) - sent[live])
+        sent[live] += step
+        np.add.at(total, target[live], step)
+        # A message can only change again where one that still changes arrives, or while it nears its own goal.
+        moved = live[np.abs(step).max(1) > tolerance]
+        if not len(moved):
+            break
+        reached = np.zeros(len(own), bool)
+        reached[target[moved]] = True
+        awake = reached[source]
+        awake[moved] = True
+        live = np.flatnonzero(awake)
     return softmax(total)
 
 

@@ -14,8 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PASSAGE = 512  # bytes; longer in texts of more than MAX_PASSAGES * PASSAGE bytes
-MAX_PASSAGES = 64
+PASSAGE = 512  # bytes
+BLOCK = 2048 * PASSAGE  # bytes encoded at a time, which bounds the memory that long texts take
+#: Passages of one document that the model is fitted on, at most; scores use all.
+TRAINING_PASSAGES = 64
 LAGS = range(2, 25)
 #: Kinds of characters whose neighbourhoods describe a passage; all others are one more kind.
 KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\r\t", ".", ",;:",
@@ -33,17 +35,31 @@ def kind_table() -> np.ndarray:
 def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """A row of features for each passage, and the first row of each text.
 
-    Features are the square roots of the shares of character-kind pairs, and how often a byte
-    equals the one some bytes earlier (repeated words). Passages cover the whole text; an empty
-    or null text has one passage of zeros.
+    Passages have the same size in texts of every length and cover the whole text; an empty or null
+    text has one passage of zeros.
     """
-    table, kinds, pad = kind_table(), len(KINDS) + 1, b"\0" * max(LAGS)
-    parts, lengths, first, passages = [], [], [], 0
+    encoded, first, passages, block, size = [], [], 0, [], 0
     for text in texts:
         data = (text or "").encode()
-        step = max(PASSAGE, -(-len(data) // MAX_PASSAGES))
-        cuts = [min(step, len(data) - i) for i in range(0, len(data), step)] or [0]
         first.append(passages)
+        passages += max(1, -(-len(data) // PASSAGE))
+        for i in range(0, max(len(data), 1), BLOCK):
+            part = data[i:i + BLOCK]
+            if block and size + len(part) > BLOCK:
+                encoded.append(encode_block(block))
+                block, size = [], 0
+            block.append(part)
+            size += len(part)
+    return np.vstack([*encoded, encode_block(block)]), np.array(first)
+
+
+def encode_block(block: list[bytes]) -> np.ndarray:
+    """A row for each passage: the square roots of the shares of character-kind pairs, and how often a
+    byte equals the one some bytes earlier (repeated words)."""
+    table, kinds, pad = kind_table(), len(KINDS) + 1, b"\0" * max(LAGS)
+    parts, lengths, passages = [], [], 0
+    for data in block:
+        cuts = [min(PASSAGE, len(data) - i) for i in range(0, len(data), PASSAGE)] or [0]
         passages += len(cuts)
         parts += [data, pad]
         lengths += [*cuts, -1]
@@ -58,7 +74,7 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     for lag in LAGS:
         same = owner[lag:][data[lag:] == data[:-lag]]
         out.append(np.bincount(same, minlength=passages + 1)[:passages, None] / count)
-    return np.hstack(out).astype(np.float32), np.array(first)
+    return np.hstack(out).astype(np.float32)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -108,14 +124,15 @@ def fit(x: np.ndarray, first: np.ndarray, labels: np.ndarray, steps: int = 150,
 def train_quality_model(labelled: DataFrame) -> dict | None:
     """Fit on rows ``text, quality`` (1 good, 0 bad), which the caller has bounded.
 
-    Passages are encoded on the executors; only their features (at most 64 rows a document)
-    reach the driver. Without any labelled row there is no model (None).
+    Passages are encoded on the executors; only the features of at most ``TRAINING_PASSAGES`` passages
+    a document, evenly spaced over it, reach the driver. Without any labelled row there is no model (None).
     """
 
     @F.pandas_udf("passages binary")
     def encoded(texts: pd.Series) -> pd.DataFrame:
         x, first = encode_passages(list(texts))
-        return pd.DataFrame({"passages": [p.astype(np.float16).tobytes() for p in np.split(x, first[1:])]})
+        picked = (p[np.linspace(0, len(p) - 1, min(len(p), TRAINING_PASSAGES)).astype(int)] for p in np.split(x, first[1:]))
+        return pd.DataFrame({"passages": [p.astype(np.float16).tobytes() for p in picked]})
 
     rows = labelled.where(F.col("quality").isin(0, 1)).select("quality", encoded("text").alias("e")).collect()
     if not rows:
