@@ -121,12 +121,17 @@ def unlogged_pairs(candidates: DataFrame, log: DataFrame) -> DataFrame:
     return candidates.join(old, combo3, "left_anti")
 
 
+def market_of_label(label: Column) -> Column:
+    """The market that a pair-log label ``market.<name>`` names."""
+    return label.substr(F.lit(len("market.") + 1), F.length(label))
+
+
 def pair_participation(pair_log: DataFrame, quotes: DataFrame) -> DataFrame:
     """How often each key of each market appears in the log, for keys the market still quotes."""
     mentions = pair_log.select(
         "item_key", F.explode(F.array_distinct(F.array("market_1", "market_2"))).alias("label"))
     counts = (mentions.where(F.col("label").startswith("market."))
-              .select("item_key", F.substring("label", len("market.") + 1, 1 << 20).alias("market"))
+              .select("item_key", market_of_label(F.col("label")).alias("market"))
               .groupBy("market", "item_key").agg(F.count(F.lit(1)).alias("counter")))
     quoted = quotes.select("market", "item_key").distinct()
     return counts.join(quoted, ["market", "item_key"], "left_semi")
