@@ -163,6 +163,21 @@ def test_hash_search_reaches_its_recall_with_exact_scores(spark):
     assert hash_search.search_by_hashing(data.limit(0), data.limit(0)).count() == 0
 
 
+def test_hash_search_compares_each_vector_once_where_neighbours_are_far():
+    x = np.random.default_rng(3).normal(size=(20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    ids, asked = np.arange(len(x)), slice(0, 300)
+    distance = hash_search.neighbour_distance(x[:4096], 1.0, len(x), 20)
+    found, scores = hash_search.nearest_in_tile(x[asked], ids[asked], x, ids, 20, 1.0, distance, 0.95)
+    products = x[asked] @ x.T
+    np.fill_diagonal(products, -np.inf)
+    nearest = np.argsort(-products, 1)[:, :20]
+    assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(found, nearest, strict=True)]) >= 0.9
+    assert all(len(set(row)) == 20 for row in found)
+    cells = np.unique(np.floor(hash_search.places(x)), axis=0)
+    assert hash_search.visited(hash_search.places(x[asked]), cells, distance, 0.95).mean() < 0.6
+
+
 def test_hash_search_fills_up_queries_whose_cells_are_empty(spark):
     x = np.random.default_rng(8).normal(size=(300, 16))
     x[0] *= 1000  # next to it all others are almost one point
