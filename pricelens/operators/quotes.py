@@ -32,8 +32,12 @@ def distinct_quotes(quotes: DataFrame) -> DataFrame:
     Copies agree in every column, so removing equal rows removes exactly them; with every
     column a grouping key the planner uses a hash aggregate (a subset key would need a
     per-row ``first`` of the string columns, which falls back to a sort aggregate).
+
+    The rows are shuffled first.  Few are copies, so combining them where they are read would
+    shuffle as much and hold all rows of a file split in memory; after the shuffle a task
+    holds one partition, whose size adaptive execution limits.
     """
-    return quotes.distinct()
+    return quotes.repartition(*COPY_KEY).distinct()
 
 
 def by_piece(quotes: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:

@@ -117,3 +117,13 @@ def test_daily_close_from_stored_summaries(spark, table, tmp_path):
     # Lost quotes of other rounds change nothing: a batch reads those of its own snapshots alone.
     read = jobs._stored_quotes(spark, table.where(late).select(*jobs.SNAPSHOT).distinct(), store.quotes)
     assert {r[0] for r in read.select(F.hour("price_timestamp")).distinct().collect()} == {2}
+
+
+def _before_first_shuffle(df):
+    """What the plan does with the rows before their first shuffle."""
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+@pytest.mark.parametrize("report", [quotes.distinct_quotes])
+def test_rows_are_not_gathered_in_memory_where_they_are_read(table, report):
+    assert "Aggregate" not in _before_first_shuffle(report(table))
