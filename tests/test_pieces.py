@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens import schemas
-from pricelens.operators import history, quotes
+from pricelens.operators import history, metrics, quotes
 from pricelens.sources.store import Store, read_or_empty
 from pricelens.streaming import jobs
 
@@ -124,6 +124,6 @@ def _before_first_shuffle(df):
     return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
 
 
-@pytest.mark.parametrize("report", [quotes.distinct_quotes])
+@pytest.mark.parametrize("report", [quotes.distinct_quotes, metrics.approx_price_quantiles_daily])
 def test_rows_are_not_gathered_in_memory_where_they_are_read(table, report):
     assert "Aggregate" not in _before_first_shuffle(report(table))
