@@ -43,16 +43,20 @@ def distinct_quotes(quotes: DataFrame) -> DataFrame:
 def by_piece(quotes: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Distinct quote rows with the number ``_piece`` of their ``row_seq`` range, hash-clustered by piece.
 
-    Copies are removed first, by an aggregate that combines them on the map
-    side, so even a row stored a huge number of times costs one row per map task
-    in the shuffle.  The windows and aggregates within a piece reuse its clustering.
+    Copies of a row share its piece and stand next to each other once the piece is sorted, so
+    they are removed there; the windows and aggregates within a piece reuse its clustering and
+    order.  The quotes are shuffled once and no task holds more than its sorted rows.
     The key columns are never null in the quote table; stating it keeps every branch
     built on these rows identical, so the planner reuses one shuffle for all.
     """
     keyed = quotes.where(F.col("market").isNotNull() & F.col("period").isNotNull()
                          & F.col("item_key").isNotNull() & F.col("price_timestamp").isNotNull())
     piece = F.coalesce(F.floor(F.col("row_seq") / piece_rows), F.lit(-1))
-    return distinct_quotes(keyed).withColumn("_piece", piece).repartition(*PIECE)
+    rest = [c for c in quotes.columns if c not in PIECE and c != "row_seq"]
+    row = F.struct("row_seq", *rest)
+    before = F.lag(row).over(Window.partitionBy(*PIECE).orderBy("row_seq", *rest))
+    return (keyed.withColumn("_piece", piece).repartition(*PIECE)
+            .withColumn("_copy", before.eqNullSafe(row)).where(~F.col("_copy")).drop("_copy"))
 
 
 def _in_piece() -> WindowSpec:

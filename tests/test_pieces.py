@@ -124,6 +124,10 @@ def _before_first_shuffle(df):
     return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
 
 
-@pytest.mark.parametrize("report", [quotes.distinct_quotes, metrics.approx_price_quantiles_daily])
+@pytest.mark.parametrize("report", [quotes.distinct_quotes, metrics.approx_price_quantiles_daily, quotes.log_returns])
 def test_rows_are_not_gathered_in_memory_where_they_are_read(table, report):
     assert "Aggregate" not in _before_first_shuffle(report(table))
+
+
+def test_pieces_take_one_shuffle(table):
+    assert quotes.by_piece(table)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
