@@ -124,7 +124,7 @@ def _before_first_shuffle(df):
     return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
 
 
-@pytest.mark.parametrize("report", [quotes.distinct_quotes, metrics.approx_price_quantiles_daily, quotes.log_returns])
+@pytest.mark.parametrize("report", [quotes.distinct_quotes, metrics.approx_price_quantiles_daily, quotes.log_returns, quotes.stock_changes])
 def test_rows_are_not_gathered_in_memory_where_they_are_read(table, report):
     assert "Aggregate" not in _before_first_shuffle(report(table))
 
