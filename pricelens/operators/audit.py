@@ -85,7 +85,7 @@ def item_first_seen(quotes: DataFrame) -> DataFrame:
 def unknown_quote_keys(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Quoted keys the catalog lacks, per market, with their distinct rows and time span."""
     known = catalog.select("item_key").distinct()
-    return (distinct_quotes(quotes).join(known, "item_key", "left_anti")
+    return (distinct_quotes(quotes, "item_key").join(known, "item_key", "left_anti")
             .groupBy("market", "item_key")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("price_timestamp").alias("first_seen"),
                  F.max("price_timestamp").alias("last_seen")))

@@ -84,7 +84,7 @@ def market_price_index(quotes: DataFrame) -> DataFrame:
     A day is compared with the market's previous quoted day by the items they share, each weighing the
     same; items that come or go don't move the index.
     """
-    means = (distinct_quotes(quotes).where(F.col("price") > 0).groupBy("market", "item_key", "period")
+    means = (distinct_quotes(quotes, "market", "item_key", "period", "price").where(F.col("price") > 0).groupBy("market", "item_key", "period")
              .agg((F.sum("price").cast("double") / F.count("price")).alias("avg")))
     by_day = Window.partitionBy("market").orderBy("period")
     days = (quotes.where(F.col("price") > 0).select("market", "period").distinct()

@@ -131,3 +131,15 @@ def test_rows_are_not_gathered_in_memory_where_they_are_read(table, report):
 
 def test_pieces_take_one_shuffle(table):
     assert quotes.by_piece(table)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+@pytest.mark.parametrize("report", [metrics.approx_price_quantiles_daily, metrics.daily_avg_price])
+def test_links_that_a_report_does_not_use_are_not_shuffled(table, report):
+    shuffled = _before_first_shuffle(report(table)).splitlines()[1]
+    assert "row_seq" in shuffled and "url" not in shuffled
+
+
+def test_a_task_gets_no_more_rows_when_there_are_more_quotes(spark, table, monkeypatch):
+    monkeypatch.setattr(quotes, "TASK_ROWS", 10)
+    tasks = quotes.dealt_by(table, quotes.COPY_KEY).rdd.getNumPartitions()
+    assert tasks == -(-table.count() // 10)
