@@ -70,7 +70,7 @@ def by_piece(quotes: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     rest = [c for c in quotes.columns if c not in PIECE and c != "row_seq"]
     row = F.struct("row_seq", *rest)
     before = F.lag(row).over(Window.partitionBy(*PIECE).orderBy("row_seq", *rest))
-    return (keyed.withColumn("_piece", piece).repartition(*PIECE)
+    return (dealt_by(keyed.withColumn("_piece", piece), PIECE)
             .withColumn("_copy", before.eqNullSafe(row)).where(~F.col("_copy")).drop("_copy"))
 
 
@@ -108,7 +108,7 @@ def clamp_at_zero(c: Column) -> Column:
 def stock_changes(quotes: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Every distinct quote row with its stock, the next row's stock that day (0 after the
     last row), the change and the clamped fall ``sold``."""
-    rows = (by_piece(quotes, piece_rows)
+    rows = (by_piece(quotes.select(*DAY_GROUP, "price_timestamp", "row_seq", "market_cup"), piece_rows)
             .withColumn("_in_next", F.lead("market_cup").over(_in_piece()))
             .withColumn("_has_next", F.lead("row_seq").over(_in_piece()).isNotNull()))
     ends = with_end_stock(rows.groupBy(*PIECE).agg(
@@ -144,7 +144,8 @@ def snapshot_summaries(quotes: DataFrame, piece_rows: int = PIECE_ROWS) -> DataF
     inner = F.when(has_next, clamp_at_zero(F.col("market_cup").cast("bigint")
                                            - F.lead("market_cup").over(_in_piece()).cast("bigint")))
     log_price = F.when(F.col("price") > 0, F.ln(F.col("price").cast("double")))
-    rows = by_piece(quotes, piece_rows).withColumn("_inner", inner).withColumn("_lp", log_price)
+    read = quotes.select(*DAY_GROUP, "price_timestamp", "row_seq", "price", "market_cup")
+    rows = by_piece(read, piece_rows).withColumn("_inner", inner).withColumn("_lp", log_price)
     return rows.groupBy(*PIECE).agg(
         F.sum("price").alias("_sum_price"), F.count("price").alias("_n_price"),
         F.count(F.lit(1)).alias("_rows"),
@@ -212,7 +213,8 @@ def snapshot_price_range(quotes: DataFrame) -> DataFrame:
 def log_returns(quotes: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Log price and the change from the previous positive-price row of the same item, market
     and day; null for the group's first row."""
-    rows = (by_piece(quotes.where(F.col("price") > 0), piece_rows)
+    read = quotes.where(F.col("price") > 0).select(*DAY_GROUP, "price_timestamp", "row_seq", "price")
+    rows = (by_piece(read, piece_rows)
             .withColumn("log_price", F.ln(F.col("price").cast("double")))
             .withColumn("_in_prev", F.lag("log_price").over(_in_piece())))
     ends = rows.groupBy(*PIECE).agg(F.max_by("log_price", "row_seq").alias("_last"))

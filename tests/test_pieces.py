@@ -133,7 +133,7 @@ def test_pieces_take_one_shuffle(table):
     assert quotes.by_piece(table)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
-@pytest.mark.parametrize("report", [metrics.approx_price_quantiles_daily, metrics.daily_avg_price])
+@pytest.mark.parametrize("report", [metrics.approx_price_quantiles_daily, metrics.daily_avg_price, quotes.log_returns, quotes.stock_changes])
 def test_links_that_a_report_does_not_use_are_not_shuffled(table, report):
     shuffled = _before_first_shuffle(report(table)).splitlines()[1]
     assert "row_seq" in shuffled and "url" not in shuffled
