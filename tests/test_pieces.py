@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens import schemas
-from pricelens.operators import history, metrics, quotes
+from pricelens.operators import history, metrics, pairs, quotes
 from pricelens.sources.store import Store, read_or_empty
 from pricelens.streaming import jobs
 
@@ -143,3 +143,13 @@ def test_a_task_gets_no_more_rows_when_there_are_more_quotes(spark, table, monke
     monkeypatch.setattr(quotes, "TASK_ROWS", 10)
     tasks = quotes.dealt_by(table, quotes.COPY_KEY).rdd.getNumPartitions()
     assert tasks == -(-table.count() // 10)
+
+
+def test_pairing_shuffles_the_quotes_once(table):
+    gaps = pairs.round_price_gaps(table)
+    gaps.collect()
+    final = gaps._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in final.splitlines() if "- Exchange hashpartitioning(" in line]
+    by_item = [line for line in shuffles if "item_key" in line]
+    # The other one finds the newest snapshot of each market and round.
+    assert len(by_item) == 1 and len(shuffles) == 2
